@@ -41,6 +41,10 @@ def high_value_spend_by_customer(spark: SparkSession, data_dir: str, min_amount=
     return orders.high_value_spend_by_customer(t.order_lines, t.shoppers, min_amount)
 
 
+def approx_top_skus(spark: SparkSession, data_dir: str, k=20) -> DataFrame:
+    return orders.top_skus(Tables(spark, data_dir).order_lines, k)
+
+
 def line_note_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word of the order line notes (map, then reduce)."""
     lines = Tables(spark, data_dir).order_lines.select("line_note")

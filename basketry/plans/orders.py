@@ -72,3 +72,15 @@ def high_value_spend_by_customer(order_lines: DataFrame, customers: DataFrame,
 def recent_vehicles(vehicles: DataFrame, min_year: int = 2018) -> DataFrame:
     """Listings of model year ``min_year`` or later; NULL years drop out."""
     return vehicles.where(F.col("Year") >= F.lit(int(min_year)))
+
+
+def top_skus(order_lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` SKUs on the most order lines, with their line counts.
+
+    The counts are exact: a grouped count folds each task's lines map-side,
+    which costs no more than a frequency sketch would, and the top ``k`` is
+    taken from per-partition top lists without a global sort.
+    """
+    counts = (order_lines.where(F.col("sku").isNotNull()).groupBy("sku")
+              .agg(F.count(F.lit(1)).cast("double").alias("est_lines")))
+    return counts.orderBy(F.desc("est_lines"), F.asc("sku")).limit(k)

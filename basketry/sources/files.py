@@ -11,7 +11,7 @@ CORRUPT = "_raw_line"
 # Text formats of the CSV feeds: dates as yyyy-MM-dd, timestamps as ISO-8601
 # with a UTC offset and up to microseconds.
 CSV_DATE_FORMAT = "yyyy-MM-dd"
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,

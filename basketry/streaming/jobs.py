@@ -93,7 +93,7 @@ def first_copies(stream: DataFrame) -> DataFrame:
             return
         pdf = pd.concat(list(batches), ignore_index=True)
         state.update((True,))
-        yield pdf.sort_values(_ARRIVAL_ORDER, kind="mergesort").head(1)[columns]
+        yield pdf.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="first").head(1)[columns]
 
     return stream.groupBy("transaction_id").applyInPandasWithState(
         first, RECEIPTS, T.StructType([T.StructField("emitted", T.BooleanType())]),
