@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -74,37 +75,50 @@ def start_store_monthly_sales(spark: SparkSession, source_dir: str, sink_dir: st
 
 # -- first copy of each sale ------------------------------------------------
 
-_ARRIVAL_ORDER = ["arrived_at", "purchase_date", "purchase_amount", "store_code", "customer_id"]
+_COPY_ORDER = ["arrived_at", "purchase_date", "purchase_amount", "store_code", "customer_id"]
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
-    """Emit each transaction id once: its earliest-arriving copy.
-
-    The state remembers every id ever emitted, so a copy redelivered
-    arbitrarily late is still dropped; copies arriving in the same trigger
-    are resolved by arrival time.
+    """Per transaction id: its earliest-arriving copy and when it was seen.
+
+    A streaming aggregate (state in the JVM state store, one row per id ever
+    seen) keeps the earliest copy, and the first and latest trigger time in
+    which the id arrived.  An id whose first and latest trigger are the
+    current one is new; a copy redelivered arbitrarily late only moves the
+    latest trigger time, so the id is never new again.  Copies arriving in
+    the same trigger are resolved by arrival time.
     """
-    columns = [f.name for f in RECEIPTS.fields]
+    copy = F.struct(*[F.col(c).alias(c) for c in _COPY_ORDER])
+    stamped = stream.select("transaction_id", copy.alias("copy"), F.current_timestamp().alias("seen_at"))
+    return stamped.groupBy("transaction_id").agg(
+        F.min("copy").alias("first"), F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"))
+
+
+class _NewCopies:
+    """foreachBatch sink: append the ids first seen in this trigger, one
+    folder per trigger so a replayed trigger replaces its own output."""
 
-    def first(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield pdf.sort_values(_ARRIVAL_ORDER, kind="mergesort", na_position="first").head(1)[columns]
+    def __init__(self, output_dir: str):
+        self.output_dir = output_dir.rstrip("/")
 
-    return stream.groupBy("transaction_id").applyInPandasWithState(
-        first, RECEIPTS, T.StructType([T.StructField("emitted", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        out = new.select(*[F.col(f"first.{c}").alias(c) if c != "transaction_id" else F.col(c)
+                           for c in [f.name for f in RECEIPTS.fields]])
+        out.write.mode("overwrite").parquet(f"{self.output_dir}/epoch={int(batch_id)}")
+
+
+def read_first_copies(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The emitted first copies, all triggers together."""
+    return spark.read.parquet(output_dir).select(*[f.name for f in RECEIPTS.fields])
 
 
 def start_first_copies(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
                        trigger: str | None = None, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None):
     stream = _read_stream(spark, source_dir, RECEIPTS, fmt, max_files_per_trigger)
-    writer = first_copies(stream).writeStream.outputMode("append").format("parquet").option("path", output_dir)
+    writer = first_copies(stream).writeStream.outputMode("update").foreachBatch(_NewCopies(output_dir))
     return start_query(writer, checkpoint, trigger)
 
 
@@ -122,34 +136,50 @@ _RUNNING_STATE = T.StructType([T.StructField("n", T.LongType()),
                                T.StructField("cents", T.LongType())])
 
 
+_FLAG_INPUT = T.StructType([
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("cents", T.LongType()),
+    T.StructField("running_avg", T.DoubleType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+
 def running_anomalies(stream: DataFrame, multiplier=1.5) -> DataFrame:
     """Flag each sale above ``multiplier`` times its buyer's running mean.
 
     The mean covers the buyer's sales up to and including this one in arrival
     order (arrived_at, transaction_id, purchase_amount); later sales never
     revise an earlier flag.  Per buyer the state is a count and a sum in
-    cents, and the test ``cents * n > multiplier * sum`` is exact.
+    cents, and the test ``cents * n > multiplier * sum`` is exact integer
+    arithmetic.  Amounts cross into Python as integer cents, and each
+    buyer's rows of one trigger are handled with vectorised numpy.
     """
     ratio = Fraction(str(multiplier))
-    considered = stream.where(F.col("customer_id").isNotNull() & F.col("purchase_amount").isNotNull())
+    num, den = ratio.numerator, ratio.denominator
+    considered = (stream.where(F.col("customer_id").isNotNull() & F.col("purchase_amount").isNotNull())
+                  .select("transaction_id", "customer_id",
+                          (F.col("purchase_amount") * 100).cast("long").alias("cents"), "arrived_at"))
 
     def flag(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["arrived_at", "transaction_id", "purchase_amount"], kind="mergesort")
-        n, total = state.get if state.exists else (0, 0)
-        keep, means = [], []
-        for amount in pdf["purchase_amount"]:
-            cents = int(amount.scaleb(2))
-            n += 1
-            total += cents
-            keep.append(cents * n * ratio.denominator > ratio.numerator * total)
-            means.append(total / 100.0 / n)
-        state.update((n, total))
-        pdf = pdf.assign(running_avg=means)[keep]
-        yield pdf[[f.name for f in ANOMALY_FLAGS.fields]]
-
-    return considered.groupBy("customer_id").applyInPandasWithState(
-        flag, ANOMALY_FLAGS, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(["arrived_at", "transaction_id", "cents"], kind="mergesort")
+        n0, s0 = state.get if state.exists else (0, 0)
+        cents = pdf["cents"].to_numpy(dtype=np.int64)
+        counts = n0 + np.arange(1, len(cents) + 1, dtype=np.int64)
+        totals = s0 + np.cumsum(cents)
+        keep = cents.astype(object) * counts.astype(object) * den > totals.astype(object) * num
+        state.update((int(counts[-1]), int(totals[-1])))
+        out = pdf.assign(running_avg=totals / 100.0 / counts)[keep.astype(bool)]
+        yield out[[f.name for f in _FLAG_INPUT.fields]]
+
+    flagged = considered.groupBy("customer_id").applyInPandasWithState(
+        flag, _FLAG_INPUT, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    return flagged.select("transaction_id", "customer_id",
+                          (F.col("cents") / 100).cast("decimal(18,2)").alias("purchase_amount"),
+                          "running_avg", "arrived_at")
 
 
 def start_running_anomalies(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,

@@ -87,7 +87,7 @@ def test_first_copies_emit_each_sale_once(spark, scratch):
         return jobs.start_first_copies(spark, inbox, out, ckpt, trigger=None, max_files_per_trigger=1)
 
     _run_two_legs(spark, rows, RECEIPTS, scratch, start)
-    got = spark.read.schema(RECEIPTS).parquet(out)
+    got = jobs.read_first_copies(spark, out)
     first = {}
     for r in rows:
         if r[0] not in first or r[5] < first[r[0]][5]:
