@@ -2,17 +2,21 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; a house account holding a third of a feed would then run in a
-single task.  Here the window runs over (key, UTC day of the event), which
-spreads a hot key over as many tasks as it has active days.  The first row
-of each day then takes the latest event time of the key's previous active
-day, found from a per-(key, day) aggregate that is tiny next to the rows.
+single task.  Here the window runs over (key, hour of the event), which
+spreads a hot key over as many tasks as it has active hours.  The first row
+of each hour then takes the latest event time of the key's previous active
+hour, found from a per-(key, hour) aggregate: for a hot key that table has
+one row per active hour, for any other key about one row per event.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from basketry.functions.dates import utc_date
+from basketry.functions.dates import epoch_seconds
+
+
+BUCKET_SECONDS = 3600
 
 
 def with_previous_time(df: DataFrame, key: str, time_col: str, tiebreak: list[str],
@@ -22,16 +26,16 @@ def with_previous_time(df: DataFrame, key: str, time_col: str, tiebreak: list[st
     Rows are ordered by ``time_col`` and then ``tiebreak``; the first row of a
     key gets NULL.  ``key`` and ``time_col`` must be non-NULL.
     """
-    bucket = "__day"
-    rows = df.withColumn(bucket, utc_date(time_col))
-    in_day = Window.partitionBy(key, bucket).orderBy(F.col(time_col), *[F.col(c) for c in tiebreak])
-    rows = rows.withColumn("__prev_in_day", F.lag(time_col).over(in_day))
+    bucket = "__bucket"
+    rows = df.withColumn(bucket, F.floor(epoch_seconds(time_col) / F.lit(BUCKET_SECONDS)))
+    inside = Window.partitionBy(key, bucket).orderBy(F.col(time_col), *[F.col(c) for c in tiebreak])
+    rows = rows.withColumn("__prev_inside", F.lag(time_col).over(inside))
 
-    day_last = rows.groupBy(key, bucket).agg(F.max(time_col).alias("__day_last"))
+    bucket_last = rows.groupBy(key, bucket).agg(F.max(time_col).alias("__bucket_last"))
     across = Window.partitionBy(key).orderBy(bucket)
-    day_prev = day_last.select(key, bucket,
-                               F.lag("__day_last").over(across).alias("__prev_day_last"))
+    bucket_prev = bucket_last.select(key, bucket,
+                                     F.lag("__bucket_last").over(across).alias("__prev_bucket_last"))
 
-    out = rows.join(day_prev, on=[key, bucket], how="left")
-    return (out.withColumn(out_col, F.coalesce("__prev_in_day", "__prev_day_last"))
-               .drop(bucket, "__prev_in_day", "__prev_day_last"))
+    out = rows.join(bucket_prev, on=[key, bucket], how="left")
+    return (out.withColumn(out_col, F.coalesce("__prev_inside", "__prev_bucket_last"))
+               .drop(bucket, "__prev_inside", "__prev_bucket_last"))

@@ -37,8 +37,8 @@ def test_previous_time_equals_plain_lag(spark):
 def test_previous_time_spreads_a_hot_key(spark):
     df = _events(spark, hot_share=0.9)
     plan = with_previous_time(df, "k", "t", ["id"], "prev")._jdf.queryExecution().executedPlan().toString()
-    # The row-level window is partitioned by key and day, never by key alone.
-    assert re.search(r"hashpartitioning\(k#\d+L?, __day#", plan)
+    # The row-level window is partitioned by key and hour, never by key alone.
+    assert re.search(r"hashpartitioning\(k#\d+L?, __bucket#", plan)
 
 
 def test_best_per_group_matches_sort(spark):
