@@ -38,7 +38,11 @@ def filter_vehicle_export(spark: SparkSession, input_path: str, output: str, min
     """Read a vehicle export (Parquet or CSV with a header) with the declared
     schema, keep model years ``min_year`` and later, replace ``output``."""
     reader = spark.read.schema(VEHICLES)
-    raw = reader.option("header", True).csv(input_path) if fmt == "csv" else reader.parquet(input_path)
+    if fmt == "csv":
+        raw = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
+               .option("ignoreTrailingWhiteSpace", False).csv(input_path))
+    else:
+        raw = reader.parquet(input_path)
     parquet_overwrite(orders.recent_vehicles(raw, min_year), output)
     return spark.read.schema(VEHICLES).parquet(output)
 

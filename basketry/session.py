@@ -44,8 +44,10 @@ def build_session(master: str | None = None, app_name: str = "basketry",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the session names none
-    (a local run) is a private temporary folder created and registered.
+    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without
+    one gets a private temporary folder (created and registered here); on a
+    cluster the setting is required, since executors cannot share a folder
+    on the driver's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -54,6 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="basketry-")
         spark.conf.set("spark.checkpoint.dir", path)
         try:

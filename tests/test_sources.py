@@ -147,3 +147,20 @@ def test_replicate_between_stores(spark, scratch):
     back = ParquetStore(spark, os.path.join(scratch, "back"))
     assert [tuple(r) for r in replicate_tables(spark, db, back, ["t"]).collect()] == [("t", 80, 80)]
     assert rows_of(back.read("t")) == rows_of(df)
+
+
+def test_vehicle_filter_command_line(spark, scratch, capsys):
+    from basketry.jobs import etl
+    from basketry.schemas import VEHICLES
+    src = os.path.join(scratch, "export")
+    rows = [(i, "V" * 17, "Make", "M", y, Decimal("1.00"), None, "red ", None)
+            for i, y in enumerate([2017, 2018, 2019, None, 2018])]
+    (spark.createDataFrame(rows, VEHICLES).write.option("header", True)
+     .option("ignoreTrailingWhiteSpace", False).csv(src))
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        etl._main(["vehicles", "--input", src, "--output", out, "--min-year", "2018", "--format", "csv"])
+    assert "wrote 3 listings" in capsys.readouterr().out
+    got = spark.read.parquet(out)
+    assert sorted(r.Year for r in got.collect()) == [2018, 2018, 2019]
+    assert got.first().color == "red "
