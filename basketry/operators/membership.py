@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from basketry.operators.skew import join_key_figures
+
 
 def known_only(df: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Rows whose key occurs in ``customers`` (left semi join)."""
@@ -18,3 +20,17 @@ def known_only(df: DataFrame, customers: DataFrame, key: str = "customer_id") ->
 def unknown_only(df: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Rows with a non-NULL key that does not occur in ``customers``."""
     return df.where(F.col(key).isNotNull()).join(customers.select(key), on=key, how="left_anti")
+
+
+def attach_known(rows: DataFrame, customers: DataFrame, key: str = "customer_id",
+                 columns: list[str] | None = None) -> DataFrame:
+    """Row-level rows of known keys, with ``columns`` of their customer row.
+
+    Unlike a plain join, a key holding a large share of ``rows`` is spread
+    over several tasks: the per-key row counts (one grouped aggregate) feed
+    ``join_key_figures``.  Customers must be unique per key.
+    """
+    columns = list(columns or [])
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    figures = counts.join(customers.select(key, *columns), on=key, how="inner")
+    return join_key_figures(rows, figures, key, "__rows").drop("__rows")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from basketry.functions.dates import utc_month, utc_year
 from basketry.functions.money import decimal_lit, discounted_price
-from basketry.operators.membership import known_only
+from basketry.operators.membership import attach_known, known_only
 
 
 def _amount_above(min_amount):
@@ -35,10 +35,10 @@ def customer_orders(order_lines: DataFrame, customers: DataFrame, rate=0,
     with ``customer_``.
     """
     lines = discounted_orders(order_lines, rate, min_amount)
-    renamed = [F.col(c).alias(f"customer_{c}" if c in lines.columns else c)
-               for c in customers.columns if c != key]
-    return lines.join(customers.select(key, *renamed), on=key, how="inner").select(
-        *lines.columns, *[c for c in customers.select(key, *renamed).columns if c != key])
+    profile = customers.select(key, *[F.col(c).alias(f"customer_{c}" if c in lines.columns else c)
+                                      for c in customers.columns if c != key])
+    extra = [c for c in profile.columns if c != key]
+    return attach_known(lines, profile, key, extra).select(*lines.columns, *extra)
 
 
 def sales_by_category(order_lines: DataFrame, min_amount=1000) -> DataFrame:

@@ -117,3 +117,18 @@ def test_publish_messages_saves_receipts(spark, scratch):
     assert out["1:1"].message_id == "topic:x/1:1" and out["1:1"].error is None
     assert out["1:2"].message_id is None and "refused" in out["1:2"].error
     assert len(out) == 3
+
+
+def test_join_key_figures_matches_plain_join(spark):
+    from basketry.operators.skew import join_key_figures
+    rnd = random.Random(9)
+    rows = [(1 if rnd.random() < 0.5 else rnd.randint(2, 400), rnd.randint(0, 9)) for _ in range(4000)]
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "k int, v int")
+    figs = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
+    got = join_key_figures(df, figs, "k", "n", max_hot_keys=20)
+    want = df.join(figs, "k")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
+    # The hot key is spread: its rows land in more than one salt bucket.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
