@@ -33,4 +33,4 @@ def attach_known(rows: DataFrame, customers: DataFrame, key: str = "customer_id"
     columns = list(columns or [])
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     figures = counts.join(customers.select(key, *columns), on=key, how="inner")
-    return join_key_figures(rows, figures, key, "__rows").drop("__rows")
+    return join_key_figures(rows, figures, key, "__rows").select(*rows.columns, *columns)
