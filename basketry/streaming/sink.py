@@ -46,5 +46,4 @@ def start_query(writer, checkpoint: str, trigger: str | None):
     return writer.start()
 
 
-
 __all__ = ["KeyedEpochTable", "start_query"]

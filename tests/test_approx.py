@@ -2,10 +2,8 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from basketry.jobs import analyses
-from basketry.operators.membership import known_only
 from basketry.plans.purchases import customer_spending
 from basketry.sources.tables import Tables
 

@@ -6,7 +6,6 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from basketry.schemas import PURCHASES, SHOPPERS, STAFF
 from basketry.sources.connectors import connector_bounds, connector_read, connector_write
