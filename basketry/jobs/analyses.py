@@ -221,7 +221,8 @@ def keyed_put_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_update_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set ``last_sale_at`` on every buyer's profile, creating missing ones."""
     t = Tables(spark, data_dir)
-    return keyed_update(t.shoppers, profiles.latest_sale_changes(t.receipts), "customer_id")
+    return keyed_update(t.shoppers, profiles.latest_sale_changes(t.receipts), "customer_id",
+                        assume_unique=True)
 
 
 # -- models ---------------------------------------------------------------------

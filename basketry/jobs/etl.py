@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
 from basketry.schemas import ANOMALY_LOG, SHOPPERS, VEHICLES
-from basketry.session import run_dir
+from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_read, connector_write
 from basketry.sources.files import parquet_overwrite, parquet_write_new
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
@@ -157,7 +157,7 @@ def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: s
     tiers = purchases.customer_tiers(t.purchases, t.shoppers)
     if existing:
         current = connector_read(spark, table, url, **options)
-        tiers = keyed_put(current, tiers, "customer_id").checkpoint()
+        tiers = cut_lineage(keyed_put(current, tiers, "customer_id", assume_unique=True))
     connector_write(tiers, table, url, mode="overwrite", **options)
     return connector_read(spark, table, url, **options)
 

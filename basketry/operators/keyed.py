@@ -56,20 +56,23 @@ def _align(items: DataFrame, target: DataFrame) -> DataFrame:
                           for c in items.columns])
 
 
-def keyed_put(target: DataFrame, items: DataFrame, key, order_by: Sequence[str] | None = None) -> DataFrame:
+def keyed_put(target: DataFrame, items: DataFrame, key, order_by: Sequence[str] | None = None,
+              assume_unique: bool = False) -> DataFrame:
     """Insert each item, or replace the whole item under its key.
 
     Attributes an item does not carry become NULL; an attribute the target
     lacks becomes a new column.  Among items sharing a key the greatest in
-    ``order_by`` wins; without ``order_by`` shared keys fail the job.
-    Putting the same items twice gives the same table.
+    ``order_by`` wins; without ``order_by`` shared keys fail the job, unless
+    the caller knows the keys are unique (``assume_unique``, for items that
+    come out of a grouped aggregate), which skips that check.  Putting the
+    same items twice gives the same table.
     """
     keys = _keys(key)
     items = reject_null_keys(items, keys)
     if order_by:
         items = latest_per_key(items, keys, order_by).select(
             *[c for c in items.columns if c not in order_by or c in target.columns])
-    else:
+    elif not assume_unique:
         items = unique_per_key(items, keys)
     items = _align(items, target)
     kept = target.join(items.select(*keys), on=keys, how="left_anti")
@@ -81,7 +84,7 @@ def keyed_put(target: DataFrame, items: DataFrame, key, order_by: Sequence[str]
 def keyed_update(target: DataFrame, changes: DataFrame, key,
                  attributes: Sequence[str] | None = None,
                  set_when: dict[str, Column] | None = None,
-                 insert_missing: bool = True) -> DataFrame:
+                 insert_missing: bool = True, assume_unique: bool = False) -> DataFrame:
     """Set the attributes named by ``changes`` and keep all others.
 
     ``attributes`` (default: every non-key column of ``changes``) are set to
@@ -90,7 +93,8 @@ def keyed_update(target: DataFrame, changes: DataFrame, key,
     attributes for different keys.  A change for a missing key creates an
     item holding only the key and the set attributes, unless
     ``insert_missing`` is false; a new attribute becomes a column that is
-    NULL for items not updated.
+    NULL for items not updated.  Two changes for one key fail the job unless
+    ``assume_unique`` says the changes come out of a grouped aggregate.
     """
     keys = _keys(key)
     set_when = set_when or {}
@@ -99,7 +103,9 @@ def keyed_update(target: DataFrame, changes: DataFrame, key,
     flags = {a: F.coalesce(set_when[a], F.lit(False)) if a in set_when else F.lit(True) for a in attrs}
     staged = changes.select(*keys, *[F.col(a).alias(f"__new_{a}") for a in attrs],
                             *[flags[a].alias(f"__set_{a}") for a in attrs])
-    staged = unique_per_key(staged, keys, "change").withColumn("__hit", F.lit(True))
+    if not assume_unique:
+        staged = unique_per_key(staged, keys, "change")
+    staged = staged.withColumn("__hit", F.lit(True))
 
     joined = target.join(staged, on=keys, how="full" if insert_missing else "left")
     types = {f.name: f.dataType for f in target.schema.fields}

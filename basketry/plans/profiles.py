@@ -19,6 +19,9 @@ def update_customer_status(customers: DataFrame, inactivity: DataFrame,
                            clear_stale: bool = False) -> DataFrame:
     """Write inactivity flags back onto the profiles, by key, in one join.
 
+    ``inactivity`` has one row per customer (as ``customer_inactivity``
+    returns it).
+
     By default an inactive profile gets ``inactive = true`` and an active one
     ``status = 'active'``, leaving the other attribute as it was.  With
     ``clear_stale`` both attributes are written on every flagged profile.
@@ -35,14 +38,17 @@ def update_customer_status(customers: DataFrame, inactivity: DataFrame,
                                     F.lit(True).alias("inactive"), F.lit("active").alias("status"))
         set_when = {"inactive": flag == F.lit(True), "status": flag == F.lit(False)}
     return keyed_update(customers, changes, KEY, attributes=["inactive", "status"],
-                        set_when=set_when, insert_missing=False)
+                        set_when=set_when, insert_missing=False, assume_unique=True)
 
 
 def update_favorite_category(customers: DataFrame, favorites: DataFrame) -> DataFrame:
-    """Set ``favorite_category`` on profiles, creating profiles for new buyers."""
+    """Set ``favorite_category`` on profiles, creating profiles for new buyers.
+
+    ``favorites`` has one row per buyer (as ``favorite_category`` returns it).
+    """
     changes = favorites.where(F.col(KEY).isNotNull()).select(
         KEY, F.col("product_category").alias("favorite_category"))
-    return keyed_update(customers, changes, KEY, insert_missing=True)
+    return keyed_update(customers, changes, KEY, insert_missing=True, assume_unique=True)
 
 
 def log_anomalies(log: DataFrame, anomalies: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (one row per customer or transaction id) lives in RocksDB
+    # on local disk with incremental checkpoints, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -80,3 +84,13 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+
+    Used before overwriting a table that ``df`` was read from; a lost
+    executor then re-reads the checkpoint instead of the overwritten table.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

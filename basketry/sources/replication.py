@@ -64,11 +64,11 @@ def replicate_tables(spark: SparkSession, source, target, tables: list[str]) ->
     """Copy each table in full from ``source`` to ``target`` and report counts.
 
     The target table is replaced, so nothing from an earlier copy remains;
-    no filtering, cleaning or change capture is applied.
+    no filtering, cleaning or change capture is applied.  Both counts are
+    plain count jobs (Parquet answers them from row-group metadata).
     """
     report = []
     for name in tables:
-        df = source.read(name)
-        target.write(df, name)
+        target.write(source.read(name), name)
         report.append((name, source.read(name).count(), target.read(name).count()))
     return spark.createDataFrame(report, REPORT_SCHEMA)
