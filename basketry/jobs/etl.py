@@ -169,6 +169,18 @@ def write_staff_to_database(spark: SparkSession, data_dir: str, url: str, table:
     return connector_read(spark, table, url, **options)
 
 
+JOBS = {
+    "vehicle_filter_etl": vehicle_filter_etl,
+    "high_value_order_etl": high_value_order_etl,
+    "repeat_customer_report": repeat_customer_report,
+    "inactivity_status_refresh": inactivity_status_refresh,
+    "update_customer_status_clear_stale": update_customer_status_clear_stale,
+    "favorite_category_refresh": favorite_category_refresh,
+    "spending_anomaly_logging": spending_anomaly_logging,
+    "replicate_tables": replicate_tables,
+}
+
+
 def _main(argv=None) -> None:
     from basketry.session import build_session
     parser = argparse.ArgumentParser(prog="python -m basketry.jobs.etl")
@@ -178,11 +190,24 @@ def _main(argv=None) -> None:
     v.add_argument("--output", required=True)
     v.add_argument("--min-year", type=int, default=2018)
     v.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    r = sub.add_parser("run", help="run a writing job over a folder of retail tables")
+    r.add_argument("name", choices=sorted(JOBS))
+    r.add_argument("--data", required=True, help="folder holding <table>.parquet")
+    r.add_argument("--output", required=True)
+    r.add_argument("--as-of", default=None, help="reference date (yyyy-MM-dd) where the job takes one")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "vehicles":
         n = filter_vehicle_export(spark, args.input, args.output, args.min_year, args.format).count()
         print(f"wrote {n} listings to {args.output}")
+    else:
+        job = JOBS[args.name]
+        kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in job.__code__.co_varnames else {}
+        if args.name == "replicate_tables":
+            n = job(spark, args.data, args.output).count()
+        else:
+            n = job(spark, args.data, args.output, **kwargs).count()
+        print(f"{args.name}: {n} rows at {args.output}")
 
 
 if __name__ == "__main__":

@@ -55,10 +55,13 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
     marked = parsed.select(*[F.col(f.name) for f in with_raw.fields]).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = marked.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     n_fields = len(schema.fields)
+    # Commas outside double quotes separate fields.
+    found = F.size(F.split(F.col(CORRUPT), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
     quarantined = marked.where(F.col(CORRUPT).isNotNull()).select(
         F.col(CORRUPT).alias("raw_line"),
-        F.when(F.size(F.split(F.col(CORRUPT), ",", -1)) < n_fields, F.lit("too few fields"))
-         .otherwise(F.lit("wrong field count or unparsable value")).alias("reason"))
+        F.when(found != n_fields,
+               F.format_string(f"expected {n_fields} fields, found %d", found))
+         .otherwise(F.lit("a value does not parse as its column type")).alias("reason"))
     return accepted, quarantined
 
 

@@ -42,6 +42,9 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     bad = quarantined.collect()
     assert len(rows) == len(GOOD) and len(bad) == len(BAD)
     assert sorted(r.raw_line for r in bad) == sorted(BAD)
+    reasons = {r.raw_line: r.reason for r in bad}
+    assert reasons[BAD[0]] == "expected 9 fields, found 8"
+    assert reasons[BAD[1]] == "a value does not parse as its column type"
     first = [r for r in rows if r.transaction_id == 1][0]
     assert first.product_category == " Toys " and first.total_price == Decimal("12.50")
     assert first.ingested_at.replace(tzinfo=None) == dt.datetime(2024, 1, 3, 10, 0, 0, 123456) or \
@@ -163,3 +166,13 @@ def test_vehicle_filter_command_line(spark, scratch, capsys):
     got = spark.read.parquet(out)
     assert sorted(r.Year for r in got.collect()) == [2018, 2018, 2019]
     assert got.first().color == "red "
+
+
+def test_command_line_runs_a_job(spark, scratch, capsys):
+    from basketry.jobs import etl
+    from tests.conftest import data_dir
+    out = os.path.join(scratch, "status")
+    etl._main(["run", "inactivity_status_refresh", "--data", data_dir("sf0.001"), "--output", out,
+               "--as-of", "2024-06-30"])
+    assert "inactivity_status_refresh:" in capsys.readouterr().out
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir('sf0.001')}/shoppers.parquet").count()
