@@ -44,6 +44,10 @@ def approx_top_skus(spark: SparkSession, data_dir: str, k=20) -> DataFrame:
     return orders.top_skus(Tables(spark, data_dir).order_lines, k)
 
 
+def vehicle_price_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.vehicle_price_by_model_year(Tables(spark, data_dir).vehicles)
+
+
 def line_note_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word of the order line notes (map, then reduce)."""
     lines = Tables(spark, data_dir).order_lines.select("line_note")
@@ -199,6 +203,10 @@ def anomalies_by_store_month(spark: SparkSession, data_dir: str, multiplier=1.5)
     return receipts.anomalies_by_store_month(Tables(spark, data_dir).receipts, multiplier)
 
 
+def store_anomaly_rate(spark: SparkSession, data_dir: str, multiplier=1.5) -> DataFrame:
+    return receipts.store_anomaly_rate(Tables(spark, data_dir).receipts, multiplier)
+
+
 def engagement_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return profiles.engagement_by_tier(t.purchases, t.receipts, t.shoppers)

@@ -84,3 +84,19 @@ def top_skus(order_lines: DataFrame, k: int = 20) -> DataFrame:
     counts = (order_lines.where(F.col("sku").isNotNull()).groupBy("sku")
               .agg(F.count(F.lit(1)).cast("double").alias("est_lines")))
     return counts.orderBy(F.desc("est_lines"), F.asc("sku")).limit(k)
+
+
+def vehicle_price_by_model_year(vehicles: DataFrame) -> DataFrame:
+    """Listings and asking-price range per make and model year.
+
+    Rows equal in vehicle_id are copies of one listing, so each listing
+    counts once (a grouped aggregate keeps one copy per id).
+    """
+    listings = vehicles.groupBy("vehicle_id").agg(F.first("make").alias("make"),
+                                                  F.first("Year").alias("Year"),
+                                                  F.first("price").alias("price"))
+    return listings.groupBy("make", "Year").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("price").alias("min_price"),
+        (F.sum("price").cast("double") / F.count("price")).alias("mean_price"),
+        F.max("price").alias("max_price"))

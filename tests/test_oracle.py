@@ -20,6 +20,8 @@ CASES = [
     (analyses.customer_inactivity, "customer_inactivity"),
     (analyses.spending_anomalies, "spending_anomalies"),
     (analyses.anomalies_by_store_month, "anomalies_by_store_month"),
+    (analyses.store_anomaly_rate, "store_anomaly_rate"),
+    (analyses.vehicle_price_by_model_year, "vehicle_price_by_model_year"),
     (analyses.category_purchase_counts, "category_purchase_counts"),
     (analyses.favorite_category, "favorite_category"),
     (analyses.churned_customers, "churned_customers"),
