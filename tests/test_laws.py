@@ -129,3 +129,18 @@ def test_write_new_refuses_an_existing_folder(spark, scratch):
 def test_replication_counts_agree(spark, scratch):
     report = etl.replicate_tables(spark, PATH, os.path.join(scratch, "copy")).collect()
     assert len(report) == 7 and all(r.source_rows == r.target_rows for r in report)
+
+
+@pytest.mark.parametrize("job,sql", [(analyses.monthly_category_sales, "monthly_category_sales"),
+                                     (analyses.anomalies_by_store_month, "anomalies_by_store_month"),
+                                     (analyses.purchase_intervals, "purchase_intervals")])
+def test_results_do_not_depend_on_the_session_time_zone(spark, job, sql):
+    from basketry.plans.sql import load
+    from tests.conftest import duck, sql_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(job(spark, PATH))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == sql_rows(duck(PATH), load(sql))[1]
