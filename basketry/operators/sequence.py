@@ -20,11 +20,16 @@ BUCKET_SECONDS = 3600
 
 
 def with_previous_time(df: DataFrame, key: str, time_col: str, tiebreak: list[str],
-                       out_col: str = "previous_time") -> DataFrame:
+                       out_col: str = "previous_time", keep_keys: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the ``time_col`` of the row before, per ``key``.
 
     Rows are ordered by ``time_col`` and then ``tiebreak``; the first row of a
     key gets NULL.  ``key`` and ``time_col`` must be non-NULL.
+
+    With ``keep_keys`` (a DataFrame holding ``key``), only rows of those keys
+    are returned.  The test runs on the small per-bucket table, and the rows
+    meet it in the join on (key, bucket) they take part in anyway, so the
+    rows are still shuffled only once and a hot key stays spread.
     """
     bucket = "__bucket"
     rows = df.withColumn(bucket, F.floor(epoch_seconds(time_col) / F.lit(BUCKET_SECONDS)))
@@ -35,7 +40,11 @@ def with_previous_time(df: DataFrame, key: str, time_col: str, tiebreak: list[st
     across = Window.partitionBy(key).orderBy(bucket)
     bucket_prev = bucket_last.select(key, bucket,
                                      F.lag("__bucket_last").over(across).alias("__prev_bucket_last"))
+    how = "left"
+    if keep_keys is not None:
+        bucket_prev = bucket_prev.join(keep_keys.select(key), on=key, how="left_semi")
+        how = "inner"
 
-    out = rows.join(bucket_prev, on=[key, bucket], how="left")
+    out = rows.join(bucket_prev, on=[key, bucket], how=how)
     return (out.withColumn(out_col, F.coalesce("__prev_inside", "__prev_bucket_last"))
                .drop(bucket, "__prev_inside", "__prev_bucket_last"))

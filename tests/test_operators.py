@@ -136,3 +136,11 @@ def test_join_key_figures_matches_plain_join(spark):
     buckets = {r.k: r.b for r in salted.groupBy("k").agg(F.count_distinct("__salt").alias("b")).collect()}
     assert buckets[1] >= 8 and max(b for k, b in buckets.items() if k != 1) == 1
     assert repeated.where("k = 1").count() >= buckets[1]
+
+
+def test_previous_time_keep_keys_equals_filter_after(spark):
+    df = _events(spark, hot_share=0.6)
+    keep = spark.createDataFrame([(1,), (5,), (7,), (999,)], "k bigint")
+    got = with_previous_time(df, "k", "t", ["id"], "prev", keep_keys=keep)
+    want = with_previous_time(df, "k", "t", ["id"], "prev").join(keep, "k", "left_semi")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
