@@ -10,7 +10,7 @@ from basketry.operators.membership import known_only
 from basketry.plans.categories import favorite_category
 from basketry.plans.common import purchase_summary, resolve_as_of
 from basketry.plans.purchases import _inactive_flag
-from basketry.plans.receipts import average_purchase_interval
+from basketry.plans.receipts import mean_gaps
 
 KEY = "customer_id"
 
@@ -74,7 +74,7 @@ def customer_profile_snapshot(customers: DataFrame, purchases: DataFrame, sales:
     summary = purchase_summary(purchases).select("customer_id", "purchase_rows", "total_spending",
                                                  "last_purchase_date")
     favorites = favorite_category(purchases).withColumnRenamed("product_category", "favorite_category")
-    gaps = average_purchase_interval(sales, customers).select("customer_id", "avg_purchase_interval_days")
+    gaps = mean_gaps(sales).select("customer_id", "avg_purchase_interval_days")
     joined = (customers.select(KEY)
               .join(summary, on=KEY, how="left")
               .join(favorites, on=KEY, how="left")
@@ -94,8 +94,7 @@ def customer_profile_snapshot(customers: DataFrame, purchases: DataFrame, sales:
 def engagement_by_tier(purchases: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Unweighted mean of customers' mean purchase gap (days) per tier."""
     tiers = known_only(purchase_summary(purchases).select("customer_id", "total_spending"), customers)
-    gaps = average_purchase_interval(sales, customers).where(
-        F.col("avg_purchase_interval_days").isNotNull())
+    gaps = mean_gaps(sales).where(F.col("avg_purchase_interval_days").isNotNull())
     joined = tiers.join(gaps, on=KEY, how="inner")
     return (joined.groupBy(tier_label(F.col("total_spending")).alias("tier"))
             .agg(F.count(F.lit(1)).alias("customers"),
