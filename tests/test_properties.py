@@ -1,6 +1,7 @@
 """Generated inputs: the sequence operator, tiers and keyed puts against plain Python."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings, strategies as st
@@ -24,7 +25,7 @@ def test_previous_time_matches_lag(spark, rows):
     df = spark.createDataFrame(data, "k int, t timestamp, i int")
     got = with_previous_time(df, "k", "t", ["i"], "p")
     want = df.withColumn("p", F.lag("t").over(Window.partitionBy("k").orderBy("t", "i")))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 @SETTINGS
