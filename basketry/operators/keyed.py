@@ -88,9 +88,9 @@ def keyed_update(target: DataFrame, changes: DataFrame, key,
     """Set the attributes named by ``changes`` and keep all others.
 
     ``attributes`` (default: every non-key column of ``changes``) are set to
-    the change's value, NULL included.  ``set_when`` limits an attribute to the change rows where a
-    condition (over ``changes``) holds, so one pass can write different
-    attributes for different keys.  A change for a missing key creates an
+    the change's value, NULL included.  ``set_when`` limits an attribute to
+    the change rows where a condition (over ``changes``) holds, so one pass
+    can write different attributes for different keys.  A change for a missing key creates an
     item holding only the key and the set attributes, unless
     ``insert_missing`` is false; a new attribute becomes a column that is
     NULL for items not updated.  Two changes for one key fail the job unless

@@ -3,6 +3,8 @@ and Parquet writes in either save mode."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -25,17 +27,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.options(**options).csv(path)
 
 
-def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
-                             date_format: str = CSV_DATE_FORMAT,
-                             timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> tuple[DataFrame, DataFrame]:
-    """Parse CSV against a declared schema and split good lines from bad.
-
-    A line is malformed when its field count differs from the schema or a
-    non-empty field does not parse as its column's type (including a
-    decimal that does not fit).  Returns ``(accepted, quarantined)``; the
-    quarantined rows carry the raw line and a reason.  Both come from one
-    parse, persisted so the two outputs do not read the files twice.
-    """
+def parse_csv_marked(spark: SparkSession, path: str, schema: T.StructType,
+                     date_format: str = CSV_DATE_FORMAT,
+                     timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> DataFrame:
+    """Parse CSV against a declared schema; a malformed line keeps its raw
+    text in ``_raw_line`` (NULL for good lines)."""
     with_raw = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = (spark.read
               .option("header", True)
@@ -52,10 +48,18 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
               .csv(path))
     # Every column is projected, so no field escapes parsing (and checking)
     # by column pruning.
-    marked = parsed.select(*[F.col(f.name) for f in with_raw.fields]).persist(StorageLevel.MEMORY_AND_DISK)
+    return parsed.select(*[F.col(f.name) for f in with_raw.fields])
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, quarantined)`` from a parse of ``parse_csv_marked``.
+
+    The quarantined rows carry the raw line and a reason: a wrong field
+    count (commas outside double quotes separate fields) or a value that
+    does not parse as its column's type.
+    """
     accepted = marked.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    n_fields = len(schema.fields)
-    # Commas outside double quotes separate fields.
+    n_fields = len(marked.columns) - 1
     found = F.size(F.split(F.col(CORRUPT), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
     quarantined = marked.where(F.col(CORRUPT).isNotNull()).select(
         F.col(CORRUPT).alias("raw_line"),
@@ -65,17 +69,38 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
     return accepted, quarantined
 
 
+class QuarantineSplit(NamedTuple):
+    accepted: DataFrame
+    quarantined: DataFrame
+    parsed: DataFrame   # the persisted parse behind both; unpersist when done
+
+
+def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
+                             **formats) -> QuarantineSplit:
+    """Parse CSV against a declared schema and split good lines from bad.
+
+    A line is malformed when its field count differs from the schema or a
+    non-empty field does not parse as its column's type (including a
+    decimal that does not fit).  The parse is persisted: Spark answers
+    queries on the raw-line column only from a stored parse, and both
+    outputs then come from one read of the files.
+    """
+    parsed = parse_csv_marked(spark, path, schema, **formats).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, quarantined = split_marked(parsed)
+    return QuarantineSplit(accepted, quarantined, parsed)
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, output: str,
                quarantine: str, **formats) -> DataFrame:
     """Read CSV files with ``schema``, write accepted rows as Parquet to
     ``output`` and malformed lines to ``quarantine``; return the accepted rows
     as written."""
-    accepted, quarantined = read_csv_with_quarantine(spark, path, schema, **formats)
+    split = read_csv_with_quarantine(spark, path, schema, **formats)
     try:
-        accepted.write.mode("overwrite").parquet(output)
-        quarantined.write.mode("overwrite").parquet(quarantine)
+        split.accepted.write.mode("overwrite").parquet(output)
+        split.quarantined.write.mode("overwrite").parquet(quarantine)
     finally:
-        accepted.unpersist()
+        split.parsed.unpersist()
     return spark.read.schema(schema).parquet(output)
 
 

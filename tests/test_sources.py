@@ -37,7 +37,7 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     path = os.path.join(scratch, "feed.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join([HEADER] + GOOD + BAD) + "\n")
-    accepted, quarantined = read_csv_with_quarantine(spark, path, PURCHASES)
+    accepted, quarantined, parsed = read_csv_with_quarantine(spark, path, PURCHASES)
     rows = accepted.collect()
     bad = quarantined.collect()
     assert len(rows) == len(GOOD) and len(bad) == len(BAD)
@@ -53,7 +53,7 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     assert second.customer_id is None and second.total_price is None and second.product_category is None
     third = [r for r in rows if r.transaction_id == 3][0]
     assert third.product_category == "Books, used" and third.transaction_date is None
-    accepted.unpersist()
+    parsed.unpersist()
 
 
 def test_items_union_and_empty_input(spark, scratch):
