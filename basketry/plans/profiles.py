@@ -9,7 +9,7 @@ from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.operators.membership import known_only
 from basketry.plans.categories import favorite_category
 from basketry.plans.common import purchase_summary, resolve_as_of
-from basketry.plans.purchases import _inactive_flag
+from basketry.plans.purchases import inactive_flag
 from basketry.plans.receipts import mean_gaps
 
 KEY = "customer_id"
@@ -19,13 +19,11 @@ def update_customer_status(customers: DataFrame, inactivity: DataFrame,
                            clear_stale: bool = False) -> DataFrame:
     """Write inactivity flags back onto the profiles, by key, in one join.
 
-    ``inactivity`` has one row per customer (as ``customer_inactivity``
-    returns it).
-
     By default an inactive profile gets ``inactive = true`` and an active one
     ``status = 'active'``, leaving the other attribute as it was.  With
     ``clear_stale`` both attributes are written on every flagged profile.
-    A NULL flag writes nothing; no profile is added.
+    A NULL flag writes nothing; no profile is added.  ``inactivity`` has one
+    row per customer, as ``customer_inactivity`` returns it.
     """
     flag = F.col("__flag")
     if clear_stale:
@@ -86,7 +84,7 @@ def customer_profile_snapshot(customers: DataFrame, purchases: DataFrame, sales:
         "total_spending",
         F.when(bought, tier_label(F.col("total_spending"))).alias("tier"),
         "last_purchase_date",
-        _inactive_flag("last_purchase_date", ref, days).alias("inactive"),
+        inactive_flag("last_purchase_date", ref, days).alias("inactive"),
         "favorite_category",
         "avg_purchase_interval_days")
 

@@ -26,7 +26,8 @@ def last_purchase(purchases: DataFrame) -> DataFrame:
     return purchase_summary(purchases).select("customer_id", "last_purchase_date")
 
 
-def _inactive_flag(last, as_of, days) -> F.Column:
+def inactive_flag(last, as_of, days) -> F.Column:
+    """More than ``days`` whole days from ``last`` to ``as_of``; NULL without a date."""
     return days_between(last, as_of) > F.lit(int(days))
 
 
@@ -35,7 +36,7 @@ def customer_inactivity(purchases: DataFrame, customers: DataFrame, days: int =
     """Known buyers flagged inactive when last seen more than ``days`` ago."""
     ref = resolve_as_of(as_of, purchases)
     last = known_only(last_purchase(purchases), customers)
-    return last.select("customer_id", _inactive_flag("last_purchase_date", ref, days).alias("inactive"))
+    return last.select("customer_id", inactive_flag("last_purchase_date", ref, days).alias("inactive"))
 
 
 def _churned(summary: DataFrame, ref, days: int) -> DataFrame:
@@ -139,7 +140,7 @@ def gold_inactive_winback(purchases: DataFrame, customers: DataFrame, days: int
     ref = resolve_as_of(as_of, purchases)
     summary = purchase_summary(purchases)
     flagged = summary.where((tier_label(F.col("total_spending")) == F.lit("Gold"))
-                            & _inactive_flag("last_purchase_date", ref, days))
+                            & inactive_flag("last_purchase_date", ref, days))
     return (flagged.join(customers.select("customer_id", "email"), on="customer_id", how="inner")
             .select("customer_id", "email", "total_spending", "last_purchase_date"))
 
@@ -176,7 +177,7 @@ def segment_activity_summary(purchases: DataFrame, customers: DataFrame, days: i
         F.count(F.lit(1)).alias("customers"),
         F.count("purchase_rows").alias("buyers"),
         F.count_if(F.col("transaction_count") >= 2).alias("repeat_buyers"),
-        F.count_if(_inactive_flag("last_purchase_date", ref, days)).alias("inactive_buyers"))
+        F.count_if(inactive_flag("last_purchase_date", ref, days)).alias("inactive_buyers"))
 
 
 # -- calendar views ----------------------------------------------------------
