@@ -114,3 +114,15 @@ def test_running_anomalies_match_window(spark, scratch):
            .select("transaction_id", "customer_id", "purchase_amount",
                    (F.col("s").cast("double") / F.col("n")).alias("running_avg"), "arrived_at"))
     assert rows_of(got) == rows_of(ref)
+
+
+def test_epoch_table_keeps_newest_row_and_replays_in_place(spark, scratch):
+    table = KeyedEpochTable(os.path.join(scratch, "kv"), ["k"])
+    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
+    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 1)
+    # A replayed batch writes the same epoch folder again instead of adding rows.
+    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 1)
+    want = [(1, 10), (2, 21), (3, 30)]
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == want
+    compacted = table.compact(spark, os.path.join(scratch, "snapshot"))
+    assert sorted(tuple(r) for r in compacted.collect()) == want
