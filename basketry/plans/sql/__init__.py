@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each analysis returns.
 
 Each file reads the retail tables as views named after them and uses the
-same defaults as the analyses: thresholds of the reference scripts and, as
-the as-of date, the latest transaction date of the purchase feed.  The test
-suite compares every analysis with its file.
+same defaults as the analyses: their default thresholds and, as the as-of
+date, the latest transaction date of the purchase feed (today for staff).
+The test suite compares every analysis with its file.
 """
 
 from importlib import resources
