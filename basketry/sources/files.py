@@ -105,18 +105,25 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, output: str
 
 
 def items_to_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   timestamp_format: str | None = None) -> DataFrame:
+                   timestamp_format: str | None = None, extra_attributes: bool = False) -> DataFrame:
     """Schemaless items (one JSON object per line) as one table.
 
     Columns are the union of attribute names; an attribute an item lacks is
     NULL.  With ``schema`` the attributes get those types and an empty input
     gives an empty table with those columns; without it types are inferred.
+    With both ``schema`` and ``extra_attributes``, attributes the schema does
+    not name are inferred (one extra pass over the items) and appended after
+    the declared ones.
     """
     reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
+    if schema is not None and extra_attributes:
+        inferred = reader.json(path).schema
+        declared = {f.name for f in schema.fields}
+        schema = T.StructType(schema.fields + [f for f in inferred.fields if f.name not in declared])
+    if schema is not None:
+        reader = reader.schema(schema)
     df = reader.json(path)
     if schema is not None:
         df = df.select(*[F.col(f.name) for f in schema.fields])

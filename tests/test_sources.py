@@ -71,6 +71,11 @@ def test_items_union_and_empty_input(spark, scratch):
     assert out.columns == [f.name for f in SHOPPERS.fields] and out.count() == 0
     inferred = items_to_table(spark, path)
     assert set(inferred.columns) == {"customer_id", "email", "tags"}
+    with open(os.path.join(path, "b.json"), "w") as fh:
+        fh.write('{"customer_id": 3, "loyalty_points": 12}\n')
+    wider = items_to_table(spark, path, SHOPPERS, extra_attributes=True)
+    assert wider.columns == [f.name for f in SHOPPERS.fields] + ["loyalty_points"]
+    assert {r.customer_id: r.loyalty_points for r in wider.collect()} == {1: None, 2: None, 3: 12}
 
 
 class MemoryStore:
