@@ -27,10 +27,10 @@ def attach_known(rows: DataFrame, customers: DataFrame, key: str = "customer_id"
     """Row-level rows of known keys, with ``columns`` of their customer row.
 
     Unlike a plain join, a key holding a large share of ``rows`` is spread
-    over several tasks: the per-key row counts (one grouped aggregate) feed
-    ``join_key_figures``.  Customers must be unique per key.
+    over several tasks: the per-key row counts (one grouped aggregate) pick
+    the hot keys for ``join_key_figures``.  Customers must be unique per key.
     """
     columns = list(columns or [])
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    figures = counts.join(customers.select(key, *columns), on=key, how="inner")
-    return join_key_figures(rows, figures, key, "__rows").select(*rows.columns, *columns)
+    joined = join_key_figures(rows, customers.select(key, *columns), key, counts, "__rows")
+    return joined.select(*rows.columns, *columns)

@@ -126,13 +126,13 @@ def test_join_key_figures_matches_plain_join(spark):
     rows += rows[:30]
     df = spark.createDataFrame(rows, "k int, v int, id int")
     figs = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
-    got = join_key_figures(df, figs, "k", "n", max_hot_keys=20)
+    got = join_key_figures(df, figs, "k", figs, "n", max_hot_keys=20)
     want = df.join(figs, "k")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
     # The hot key (half the rows) is spread over about max_hot_keys / 2 buckets;
     # a key with a few rows stays in bucket 0.
-    from basketry.operators.skew import salt_hot_keys
-    salted, repeated = salt_hot_keys(df, figs, "k", "n", max_hot_keys=20)
+    from basketry.operators.skew import hot_keys, salt_hot_keys
+    salted, repeated = salt_hot_keys(df, figs, "k", hot_keys(figs, "k", "n", max_hot_keys=20))
     buckets = {r.k: r.b for r in salted.groupBy("k").agg(F.count_distinct("__salt").alias("b")).collect()}
     assert buckets[1] >= 8 and max(b for k, b in buckets.items() if k != 1) == 1
     assert repeated.where("k = 1").count() >= buckets[1]
