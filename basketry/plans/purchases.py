@@ -8,7 +8,7 @@ customer table is joined only after aggregating, on a unique key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from basketry.functions.dates import days_between, months_between_dates
 from basketry.functions.money import (DEFAULT_TIER_BOUNDS, DEFAULT_TIER_LABELS,
@@ -215,23 +215,25 @@ def customer_monthly_spend(purchases: DataFrame) -> DataFrame:
 def first_purchase_cohorts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Known customers by month of first purchase, counted active per later month.
 
-    Rows are first reduced to distinct (customer, month) pairs, so every later
-    step works on at most one row per customer and month.
+    Each customer's set of active months comes from one grouped aggregate
+    (combined map-side; its size is bounded by the months in the feed, not
+    by the customer's rows), so a customer is one row from then on.  The
+    cohort is the earliest month of the set, and a cohort's size is its
+    count at offset 0, where every member is active by definition.
     """
-    active = (_dated_buyers(purchases)
-              .select("customer_id", F.trunc("transaction_date", "month").alias("month"))
-              .distinct())
-    active = known_only(active, customers)
-    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    offsets = (active.join(cohort, on="customer_id", how="inner")
-               .select(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"),
-                       months_between_dates("cohort", "month").alias("month_offset")))
-    counts = (offsets.groupBy("cohort_year", "cohort_month", "month_offset")
+    months = (_dated_buyers(purchases).groupBy("customer_id")
+              .agg(F.collect_set(F.trunc("transaction_date", "month")).alias("months")))
+    months = known_only(months, customers)
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = (active.groupBy(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"),
+                             months_between_dates("cohort", "month").alias("month_offset"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    sizes = (cohort.groupBy(F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"))
-             .agg(F.count(F.lit(1)).alias("cohort_size")))
-    return counts.join(sizes, on=["cohort_year", "cohort_month"], how="inner").select(
-        "cohort_year", "cohort_month", "month_offset", "cohort_size", "active_customers")
+    # One row per cohort and offset: a window over that small table gives
+    # every row its cohort's size.
+    cohort = Window.partitionBy("cohort_year", "cohort_month")
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(cohort)
+    return counts.select("cohort_year", "cohort_month", "month_offset", size.alias("cohort_size"),
+                         "active_customers")
 
 
 # -- versions ----------------------------------------------------------------
