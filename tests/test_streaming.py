@@ -65,6 +65,9 @@ def test_purchase_totals_equal_batch_after_restart(spark, scratch):
     got = KeyedEpochTable(sink, "customer_id").current(spark)
     batch = jobs.purchase_totals(spark.createDataFrame(rows, PURCHASES))
     assert rows_of(got) == rows_of(batch)
+    flags = {r.customer_id: r.inactive for r in jobs.inactivity_from_totals(got, 180, "2024-07-28").collect()}
+    last = {r.customer_id: r.last_purchase_date for r in got.collect()}
+    assert flags == {c: (None if d is None else (dt.date(2024, 7, 28) - d).days > 180) for c, d in last.items()}
 
 
 def test_store_monthly_sales_equal_batch(spark, scratch):
