@@ -3,7 +3,6 @@ attempt; print a digest of each result.  Used by test_retries."""
 
 import hashlib
 import json
-import os
 import sys
 
 from pyspark import TaskContext
