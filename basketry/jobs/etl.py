@@ -24,7 +24,7 @@ from basketry.sources.connectors import connector_read, connector_write
 from basketry.sources.files import parquet_overwrite, parquet_write_new
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
 from basketry.sources.tables import Tables, read_table
-from basketry.operators.keyed import keyed_put
+from basketry.operators.keyed import keyed_put, keyed_update
 
 
 def _out(spark: SparkSession, output: str | None, job: str) -> str:
@@ -143,6 +143,28 @@ def spending_anomaly_logging(spark: SparkSession, data_dir: str, output: str | N
                                   _out(spark, output, "spending_anomaly_logging"), multiplier)
 
 
+def put_sale_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put every sale with a buyer into the keyed anomaly log as a bare
+    amount item; the new log goes to a new folder, never over the log read."""
+    out = _out(spark, output, "keyed_put")
+    t = Tables(spark, data_dir)
+    new_log = keyed_put(t.anomaly_log, profiles.sale_amount_items(t.receipts),
+                        ["customer_id", "transaction_id"], order_by=["arrived_at"])
+    parquet_write_new(new_log, out)
+    return spark.read.schema(ANOMALY_LOG).parquet(out)
+
+
+def update_last_sale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Set ``last_sale_at`` on every buyer's profile (creating missing ones);
+    the new profile table goes to a new folder."""
+    out = _out(spark, output, "keyed_update")
+    t = Tables(spark, data_dir)
+    updated = keyed_update(t.shoppers, profiles.latest_sale_changes(t.receipts), "customer_id",
+                           assume_unique=True)
+    parquet_write_new(updated, out)
+    return spark.read.parquet(out)
+
+
 # -- connector exports ----------------------------------------------------------
 
 def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: str = "customer_tiers",
@@ -177,6 +199,8 @@ JOBS = {
     "update_customer_status_clear_stale": update_customer_status_clear_stale,
     "favorite_category_refresh": favorite_category_refresh,
     "spending_anomaly_logging": spending_anomaly_logging,
+    "put_sale_amounts": put_sale_amounts,
+    "update_last_sale": update_last_sale,
     "replicate_tables": replicate_tables,
 }
 
@@ -195,6 +219,8 @@ def _main(argv=None) -> None:
     r.add_argument("--data", required=True, help="folder holding <table>.parquet")
     r.add_argument("--output", required=True)
     r.add_argument("--as-of", default=None, help="reference date (yyyy-MM-dd) where the job takes one")
+    r.add_argument("--rate", type=float, default=None, help="discount rate where the job takes one")
+    r.add_argument("--min-amount", type=float, default=None, help="high-value threshold where the job takes one")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "vehicles":
@@ -202,7 +228,8 @@ def _main(argv=None) -> None:
         print(f"wrote {n} listings to {args.output}")
     else:
         job = JOBS[args.name]
-        kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in job.__code__.co_varnames else {}
+        given = {"as_of": args.as_of, "rate": args.rate, "min_amount": args.min_amount}
+        kwargs = {k: v for k, v in given.items() if v is not None and k in job.__code__.co_varnames}
         if args.name == "replicate_tables":
             n = job(spark, args.data, args.output).count()
         else:

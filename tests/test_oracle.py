@@ -57,6 +57,8 @@ CASES = [
     (etl.staff_parquet_write_new, "staff_rows"),
     (etl.vehicles_parquet_overwrite, "vehicle_rows"),
     (etl.replicate_tables, "table_row_counts"),
+    (etl.put_sale_amounts, "anomaly_log_after_sale_puts"),
+    (etl.update_last_sale, "profiles_with_last_sale"),
 ]
 
 
