@@ -9,6 +9,7 @@ the new table state goes to a new location.
 Command line::
 
     python -m basketry.jobs.etl vehicles --input <export> --output <folder> --min-year 2018
+    python -m basketry.jobs.etl run <job> --data <folder of tables> --output <folder> [--as-of ...]
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
-from basketry.schemas import ANOMALY_LOG, SHOPPERS, VEHICLES
+from basketry.schemas import ANOMALY_LOG, SHOPPERS, TABLES, VEHICLES
 from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_read, connector_write
 from basketry.sources.files import parquet_overwrite, parquet_write_new
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
 from basketry.sources.tables import Tables, read_table
-from basketry.operators.keyed import keyed_put, keyed_update
 
 
 def _out(spark: SparkSession, output: str | None, job: str) -> str:
@@ -93,7 +94,6 @@ def replicate_tables(spark: SparkSession, data_dir: str, target: str | None = No
                      tables=("shoppers", "purchases", "order_lines", "receipts", "vehicles",
                              "staff", "anomaly_log")) -> DataFrame:
     """Copy the retail tables in full to ``target`` and report row counts."""
-    from basketry.schemas import TABLES
     source = ParquetStore(spark, data_dir, TABLES)
     dest = ParquetStore(spark, _out(spark, target, "replicate_tables"), TABLES)
     return _replicate(spark, source, dest, list(tables))
