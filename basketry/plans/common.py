@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from basketry.functions.dates import as_date
+from basketry.functions.dates import as_date, utc_date
 
 
 def feed_end(purchases: DataFrame) -> Column:
@@ -17,13 +17,14 @@ def resolve_as_of(as_of, purchases: DataFrame | None = None) -> Column:
 
     An explicit date (text, ``date`` or Column) wins.  Without one, analyses
     of the transaction feed use the feed's latest transaction date, so a
-    rerun over the same data gives the same answer; others use today.
+    rerun over the same data gives the same answer; others use today's UTC
+    date, whatever the session time zone.
     """
     if as_of is not None:
         return as_date(as_of)
     if purchases is not None:
         return feed_end(purchases)
-    return F.current_date()
+    return utc_date(F.current_timestamp())
 
 
 def purchase_summary(purchases: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each file reads the retail tables as views named after them and uses the
 same defaults as the analyses: their default thresholds and, as the as-of
-date, the latest transaction date of the purchase feed (today for staff).
+date, the latest transaction date of the purchase feed (today's UTC date
+for staff).
 The test suite compares every analysis with its file.
 """
 

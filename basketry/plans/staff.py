@@ -12,7 +12,7 @@ def employee_experience(employees: DataFrame, as_of=None) -> DataFrame:
     """Every employee plus ``years_of_experience`` = days since joining / 365.
 
     Unrounded and ignoring leap years; negative for a future joining date
-    and NULL without one.  ``as_of`` defaults to today.
+    and NULL without one.  ``as_of`` defaults to today's UTC date.
     """
     ref = resolve_as_of(as_of)
     return employees.withColumn(

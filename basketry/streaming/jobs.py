@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketry.functions.dates import as_date, utc_month, utc_year
+from basketry.functions.dates import as_date, utc_date, utc_month, utc_year
 from basketry.schemas import PURCHASES, RECEIPTS
 from basketry.streaming.sink import KeyedEpochTable, start_query
 
@@ -49,10 +49,10 @@ def inactivity_from_totals(totals: DataFrame, days: int = 180, as_of=None) -> Da
     """Inactivity flags read off the streamed totals at query time.
 
     A buyer turns inactive when no purchase arrives, so the flag is derived
-    from ``last_purchase_date`` when read (``as_of`` defaults to today)
-    instead of being kept in the stream's state.
+    from ``last_purchase_date`` when read (``as_of`` defaults to today's
+    UTC date) instead of being kept in the stream's state.
     """
-    ref = as_date(as_of) if as_of is not None else F.current_date()
+    ref = as_date(as_of) if as_of is not None else utc_date(F.current_timestamp())
     return totals.select("customer_id",
                          (F.datediff(ref, "last_purchase_date") > F.lit(int(days))).alias("inactive"))
 
