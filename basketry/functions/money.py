@@ -10,6 +10,8 @@ from pyspark.sql import Column, functions as F
 def decimal_lit(value) -> Column:
     """An exact decimal literal; floats go through their shortest text form."""
     d = Decimal(str(value))
+    if d.as_tuple().exponent > 0:
+        d = d.quantize(Decimal(1))          # 1E+16 -> 10000000000000000
     exponent = d.as_tuple().exponent
     scale = max(0, -exponent) if isinstance(exponent, int) else 0
     digits = len(d.as_tuple().digits)

@@ -182,3 +182,10 @@ def test_employee_experience(spark):
     assert got == {1: 365 / 365, 2: 0.0, 3: None}
     tenure = {r.department: tuple(r)[1:] for r in staff.employee_tenure_by_department(df, AS_OF).collect()}
     assert tenure == {"x": (2, 2, 0.5), "y": (1, 0, None)}
+
+
+def test_decimal_literals_keep_their_value(spark):
+    from basketry.functions.money import decimal_lit
+    values = [1000, 1.5, 0.1, 1e16, "0.0000001", -2.25, 0]
+    got = spark.range(1).select(*[decimal_lit(v).alias(f"v{i}") for i, v in enumerate(values)]).first()
+    assert list(got) == [Decimal(str(v)) for v in values]
