@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 
 from basketry.schemas import PURCHASES, SHOPPERS, STAFF
 from basketry.sources.connectors import connector_bounds, connector_read, connector_write
@@ -181,3 +182,18 @@ def test_command_line_runs_a_job(spark, scratch, capsys):
                "--as-of", "2024-06-30"])
     assert "inactivity_status_refresh:" in capsys.readouterr().out
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir('sf0.001')}/shoppers.parquet").count()
+
+
+def test_store_item_values_take_the_declared_types():
+    from pyspark.sql import types as T
+    from basketry.sources.keyed_store import _convert
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    assert _convert("2024-03-01T10:00:00Z", T.TimestampType()) == \
+        dt.datetime(2024, 3, 1, 10, tzinfo=dt.timezone.utc)
+    assert _convert("2024-03-01", T.DateType()) == dt.date(2024, 3, 1)
+    assert _convert(dt.datetime(2024, 3, 1, 5), T.DateType()) == dt.date(2024, 3, 1)
+    assert _convert({"a": "x"}, schema) == (Row(a="x", b=None))
+    assert _convert(["1", 2], T.ArrayType(T.LongType())) == [1, 2]
+    assert _convert({"k": "1.5"}, T.MapType(T.StringType(), T.DoubleType())) == {"k": 1.5}
+    assert _convert(12.5, T.DecimalType(18, 2)) == Decimal("12.5")
+    assert _convert(None, T.LongType()) is None
