@@ -23,6 +23,8 @@ def high_value_orders(spark: SparkSession, data_dir: str, min_amount=1000) -> Da
 
 
 def discounted_orders(spark: SparkSession, data_dir: str, rate=0.1, min_amount=1000) -> DataFrame:
+    """High-value lines with their price after a ``rate`` discount (10% unless
+    given; ``plans.orders.discounted_orders`` itself defaults to no discount)."""
     return orders.discounted_orders(Tables(spark, data_dir).order_lines, rate, min_amount)
 
 
