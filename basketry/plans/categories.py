@@ -26,7 +26,7 @@ def favorite_category(purchases: DataFrame) -> DataFrame:
     counts = category_purchase_counts(purchases)
     return best_per_group(
         counts, ["customer_id"], ["product_category"],
-        [-F.col("purchase_count"), F.col("product_category").isNull(), F.col("product_category")])
+        [-F.col("purchase_count"), F.col("product_category").isNull(), "product_category"])
 
 
 def category_repeat_buyers(purchases: DataFrame) -> DataFrame:
