@@ -26,7 +26,9 @@ def publish_messages(spark: SparkSession, df: DataFrame, client_factory: Callabl
     The receipts are written in the same job that sends.
     """
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    staged = df.select(F.concat_ws(":", *[F.col(c).cast("string") for c in keys]).alias("key"),
+    # A NULL part stays an empty slot, so (1, NULL) and (NULL, 1) keep distinct keys.
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in keys]
+    staged = df.select(F.concat_ws(":", *parts).alias("key"),
                        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("body"))
 
     def send(batches):

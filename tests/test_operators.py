@@ -111,12 +111,13 @@ class _FlakyClient:
 
 
 def test_publish_messages_saves_receipts(spark, scratch):
-    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 3, None)], "c int, t int, note string")
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 3, None), (None, 4, "x")],
+                               "c int, t int, note string")
     out = {r.key: r for r in publish_messages(spark, df, _FlakyClient, "topic:x", ["c", "t"],
                                               f"{scratch}/receipts").collect()}
     assert out["1:1"].message_id == "topic:x/1:1" and out["1:1"].error is None
     assert out["1:2"].message_id is None and "refused" in out["1:2"].error
-    assert len(out) == 3
+    assert len(out) == 4 and out[":4"].error is None
 
 
 def test_join_key_figures_matches_plain_join(spark):
