@@ -29,3 +29,12 @@ def test_churn_model_holdout_auc(spark):
         assert 0.1 < share < 0.3
         assert models.holdout_auc(scored) >= 0.70
         scored.unpersist()
+
+
+def test_churn_scores_repeat_on_rerun(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    first = {r.customer_id: (round(r.churn_probability, 9), r.in_holdout)
+             for r in models.churn_propensity(t.purchases, t.shoppers).collect()}
+    again = {r.customer_id: (round(r.churn_probability, 9), r.in_holdout)
+             for r in models.churn_propensity(t.purchases, t.shoppers).collect()}
+    assert first == again
