@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from basketry.llm import textbytes as tb
 from basketry.llm.components import connected_components
+from basketry.llm.shared_codes import shared_codes
 from basketry.llm.storage import stored
 
-BUCKET_BYTES = 8_000_000
 PAIRS_PER_MEMBER = 30
 MOST_LEVELS = 4
 
@@ -73,7 +73,7 @@ def class_codes(codes: np.ndarray, percent: int, salt: int = 0) -> np.ndarray:
 
 def _summaries(text: Column, size: int, percent: int) -> Column:
     """Number of shingles, a 128-bit digest of the set, and its class codes."""
-    @F.arrow_udf("struct<n: bigint, digest: binary, classes: binary>")
+    @F.arrow_udf("struct<n: bigint, digest: binary, codes: binary>")
     def summarise(texts: pa.Array) -> pa.Array:
         n, digests, classes = [], [], []
         for part in tb.slices(texts):
@@ -82,7 +82,7 @@ def _summaries(text: Column, size: int, percent: int) -> Column:
                 digests.append(np.array([tb.mix(own).sum(), tb.mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes())
                 classes.append(class_codes(own, percent).tobytes())
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(classes, pa.binary())],
-                                          ["n", "digest", "classes"])
+                                          ["n", "digest", "codes"])
 
     return summarise(text)
 
@@ -95,50 +95,6 @@ def _shingles(text: Column, size: int) -> Column:
     return shingles(text)
 
 
-def _shared_codes(members: DataFrame, buckets: int) -> DataFrame:
-    """``region`` and ``node`` for every class code that at least two nodes have.
-
-    Codes travel in packed blocks by bucket.  Those that meet within a batch
-    are known to be shared, and one of them stands for the others, so a code
-    that very many nodes have doesn't fill its bucket.
-    """
-    schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("codes", pa.binary()), ("nodes", pa.binary())])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [np.frombuffer(c.as_py(), np.uint64) for c in batch.column("classes")]
-            codes = np.concatenate([*own, np.zeros(0, np.uint64)])
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(c) for c in own])
-            order = np.argsort(codes)
-            codes, nodes = codes[order], nodes[order]
-            again = codes[1:] == codes[:-1]
-            shared, first = np.r_[again, False] | np.r_[False, again], ~np.r_[False, again][:len(codes)]
-            rows = []
-            for settled, chosen in ((True, shared[:len(codes)]), (False, first)):
-                c, v = codes[chosen], nodes[chosen]
-                bucket = (tb.mix(v.view(np.uint64)) if settled else c) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                rows += [(b, settled, c[order[i:j]].tobytes(), v[order[i:j]].tobytes())
-                         for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)] if rows
-                                             else [pa.array([], f.type) for f in schema], schema=schema)
-
-    def meet(table: pa.Table) -> pa.Table:
-        def column(settled: bool, name: str, kind: type) -> np.ndarray:
-            parts = [np.frombuffer(v.as_py(), kind) for v, s in zip(table[name], table["settled"], strict=True) if s.as_py() == settled]
-            return np.concatenate([*parts, np.zeros(0, kind)])
-        codes, nodes = column(False, "codes", np.int64), column(False, "nodes", np.int64)
-        order = np.argsort(codes)
-        again = codes[order[1:]] == codes[order[:-1]]
-        chosen = order[(np.r_[again, False] | np.r_[False, again])[:len(codes)]]
-        return pa.table({"region": np.r_[column(True, "codes", np.int64), codes[chosen]],
-                         "node": np.r_[column(True, "nodes", np.int64), nodes[chosen]]})
-
-    dealt = members.select("node", "classes").mapInArrow(deal, "bucket bigint, settled boolean, codes binary, nodes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "region bigint, node bigint")
-
-
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` of nodes ``a`` and ``b`` with their shared and united shingles counted."""
     @F.arrow_udf("bigint")
@@ -216,9 +172,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .select("id", "s.*"), "shingle-summaries")
     named = rows.where("id is not null and n > 0")
     # Equal sets are one node, under the smallest id.
-    nodes = named.groupBy("digest").agg(F.min("id").alias("node"), F.first("classes").alias("classes"))
-    size = rows.agg(F.sum(F.octet_length("classes"))).first()[0] or 0
-    regions = stored(_shared_codes(nodes, 2 * size // BUCKET_BYTES + 1), "regions")
+    nodes = named.groupBy("digest").agg(F.min("id").alias("node"), F.first("codes").alias("codes"))
+    size = rows.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
+    regions = stored(shared_codes(nodes, size).withColumnRenamed("code", "region"), "regions")
     wanted = regions.select("node").distinct()
     sets = stored(docs.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text")).join(wanted, "node")
                   .select("node", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")

@@ -12,7 +12,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import boosted_rules, decontaminate, flagged_terms, jaccard, line_dedup, mixing, token_counts, url_filter, warc, weak_quality
+from basketry.llm import (
+    boosted_rules,
+    decontaminate,
+    flagged_terms,
+    jaccard,
+    line_dedup,
+    mixing,
+    repeated_text,
+    token_counts,
+    url_filter,
+    warc,
+    weak_quality,
+)
 from basketry.llm.storage import stored
 from basketry.llm.text_stats import text_stats
 from basketry.session import run_dir
@@ -77,6 +89,11 @@ def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
     return jaccard.near_duplicates(table(spark, data, "documents"), words=4, percent=85)
 
 
+def documents_without_repeated_text(spark: SparkSession, data: str) -> DataFrame:
+    """How much of each document remains without 200-byte strings that occur more than once."""
+    return repeated_text.cut_repeated_text(table(spark, data, "documents"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data: str) -> DataFrame:
     """Every document with its remaining text and the number of lines removed from it."""
     return line_dedup.drop_repeated_lines(table(spark, data, "documents"), into="n_removed_lines")

@@ -93,6 +93,14 @@ _SPLIT = regex.compile(PRE_TOKEN)
 _tries: dict[str, UnigramTrie] = {}
 
 
+def _trie(name: str, scores: dict[bytes, float]) -> UnigramTrie:
+    """The Python worker's own trie, which lasts from one task to the next."""
+    if name not in _tries:
+        _tries.clear()
+        _tries[name] = UnigramTrie(scores)
+    return _tries[name]
+
+
 def _parts(texts: list[str | None]) -> Iterable[list[str | None]]:
     part, chars = [], 0
     for t in texts:
@@ -112,11 +120,7 @@ def token_count(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        trie = _tries.get(name)
-        if trie is None:
-            _tries.clear()
-            trie = _tries[name] = UnigramTrie(scores)
-        return pa.array(trie.count(texts.to_pylist()), pa.int64())
+        return pa.array(_trie(name, scores).count(texts.to_pylist()), pa.int64())
 
     return count(text)
 
