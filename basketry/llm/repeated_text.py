@@ -5,16 +5,16 @@ only sampled suffixes take part at first.  In every window of `LENGTH` bytes
 the position with the smallest code is its anchor, so equal windows have equal
 anchors, and a run of windows shares one.  Codes meet in sorted blocks:
 
-1. Anchors, and the runs of windows around them as a whole.  A run whose
-   content occurs again is repeated throughout; one whose anchor occurs nowhere
-   else is not repeated at all.
-2. Only where the anchor occurs again but not the whole run, which is where
-   repeated passages begin and end, each window takes part on its own.
+1. Runs meet by anchor.  One whose whole content occurs again is repeated
+   throughout; one whose anchor occurs nowhere else is not repeated at all.
+2. Where an anchor has different surroundings, which is where repeated passages
+   begin and end, each window takes part on its own, once for equal runs.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import textbytes as tb
-from basketry.llm.shared_codes import codes_by_node, shared_codes
+from basketry.llm.shared_codes import BUCKET_BYTES, codes_by_node, shared_codes
 from basketry.llm.storage import stored
 
 LENGTH = 200
@@ -40,21 +40,26 @@ def _smallest(codes: np.ndarray, span: int) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Consecutive windows with one anchor: first and last window, and codes of anchor and content."""
+    """Consecutive windows with one anchor: first and last window, and codes of anchor and content.
+
+    ``periodic`` has those in which the anchor may occur twice, so that their
+    own windows may be equal.
+    """
 
     first: np.ndarray
     last: np.ndarray
     anchors: np.ndarray
     contents: np.ndarray
+    periodic: np.ndarray
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> Runs:
     """The runs of every text in ``data``; texts under ``length`` bytes have none."""
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return Runs(none, none, none.view(np.uint64), none.view(np.uint64))
-    codes = tb.gram_codes(data, anchor)
-    low = _smallest(codes, length - anchor + 1)
+        return Runs(none, none, none.view(np.uint64), none.view(np.uint64), none > 0)
+    codes, span = tb.gram_codes(data, anchor), length - anchor + 1
+    low = _smallest(codes, span)
     inside = np.zeros(len(low) + 1, np.int64)
     sizes = np.diff(offsets)
     whole = sizes >= length
@@ -66,8 +71,87 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: in
     first = np.flatnonzero(starts)
     last = np.r_[first[1:], len(low)] - 1
     first, last = first[inside[first]], last[inside[first]]
-    prefix = tb.prefix_codes(data)
-    return Runs(first, last, tb.mix(low[first]), tb.span_codes(prefix, first, last + length) ^ np.uint64(1))
+    # A position is an anchor if it is as small as the largest minimum around it.
+    around = np.concatenate([np.zeros(span - 1, np.uint64), low, np.zeros(span - 1, np.uint64)])
+    places = np.flatnonzero(codes == ~_smallest(~around, span))
+    order = np.argsort(codes[places], kind="stable")
+    places = places[order]
+    close = (codes[places[1:]] == codes[places[:-1]]) & (places[1:] - places[:-1] < length)
+    twice = np.sort(places[:-1][close])
+    periodic = np.searchsorted(twice, last + span) > np.searchsorted(twice, first)
+    contents = tb.span_codes(tb.prefix_codes(data), first, last + length)
+    return Runs(first, last, tb.mix(low[first]), contents, periodic)
+
+
+# What is known of a run goes by its content's code with one of these marks; windows have a third.
+_WHOLE, _OPEN, _WINDOW = map(np.uint64, (1, 3, 2))
+
+
+def _judged(anchors: np.ndarray, contents: np.ndarray, many: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Flags over runs: repeated as a whole; to be looked at window by window; the one that stands for its anchor's.
+
+    ``many`` has runs that stand for several equal ones, ``mixed`` those whose
+    anchor is known to have different surroundings.
+    """
+    order = np.lexsort((contents, anchors))
+    a, c = anchors[order], contents[order]
+    new_anchor = np.r_[True, a[1:] != a[:-1]][:len(a)]
+    new_content = new_anchor | np.r_[True, c[1:] != c[:-1]][:len(a)]
+    by_anchor, by_content = np.cumsum(new_anchor) - 1, np.cumsum(new_content) - 1
+    total = lambda group, x: np.bincount(group, x[order] if x is not None else None)[group] if len(a) else np.zeros(0)
+    whole = (total(by_content, None) > 1) | (total(by_content, many.astype(float)) > 0)
+    varied = (np.bincount(by_anchor, new_content)[by_anchor] > 1) | (total(by_anchor, mixed.astype(float)) > 0) if len(a) else whole
+    out = np.zeros((3, len(a)), bool)
+    out[:, order] = whole, varied & (new_content | ~whole), new_content
+    return out[0], out[1], out[2]
+
+
+def _shared_runs(rows: DataFrame, total: int) -> DataFrame:
+    """``code`` and ``node`` for each run of a text that is repeated or has to be looked at."""
+    buckets = total // 3 // BUCKET_BYTES + 1
+    schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("runs", pa.binary()), ("nodes", pa.binary())])
+    fields = np.dtype([("anchor", "u8"), ("content", "u8"), ("flags", "u1")])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, row = batch.column("node").to_numpy(), 0
+            for part in tb.slices(batch.column("text")):
+                own = runs(*part)
+                node = nodes[row + np.searchsorted(part.offsets, own.first, "right") - 1]
+                row += len(part.offsets) - 1
+                none = np.zeros(len(node), bool)
+                whole, opened, first = _judged(own.anchors, own.contents, none, none)
+                opened |= own.periodic
+                known = np.r_[(own.contents ^ _WHOLE)[whole], (own.contents ^ _OPEN)[opened]]
+                owners = np.r_[node[whole], node[opened]]
+                # Of an anchor's runs in this slice, one of each content goes on, or just one if they differ.
+                varied = opened & ~own.periodic
+                leader = np.zeros(len(node), bool)
+                leader[np.unique(own.anchors, return_index=True)[1]] = True
+                on = first & (~varied | leader)
+                sent = np.zeros(on.sum(), fields)
+                sent["anchor"], sent["content"], sent["flags"] = own.anchors[on], own.contents[on], whole[on] + 2 * varied[on]
+                found = []
+                for settled, bucket, content, owner in ((True, known, known, owners), (False, own.anchors[on], sent, node[on])):
+                    bucket = (bucket >> np.uint64(11)) % np.uint64(buckets)
+                    order = np.argsort(bucket, kind="stable")
+                    ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+                    found += [(b, settled, content[order[i:j]].tobytes(), owner[order[i:j]].tobytes())
+                              for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema, strict=True)], schema=schema)
+
+    def meet(table: pa.Table) -> pa.Table:
+        def column(settled: bool, name: str, kind: np.dtype) -> np.ndarray:
+            parts = [np.frombuffer(v.as_py(), kind) for v, s in zip(table[name], table["settled"], strict=True) if s.as_py() == settled]
+            return np.concatenate([*parts, np.zeros(0, kind)])
+        sent, nodes = column(False, "runs", fields), column(False, "nodes", np.int64)
+        whole, opened, _ = _judged(sent["anchor"], sent["content"], sent["flags"] & 1 > 0, sent["flags"] & 2 > 0)
+        codes = np.r_[column(True, "runs", np.uint64), (sent["content"] ^ _WHOLE)[whole], (sent["content"] ^ _OPEN)[opened]]
+        return pa.table({"code": codes.view(np.int64), "node": np.r_[column(True, "nodes", np.int64), nodes[whole], nodes[opened]]})
+
+    dealt = rows.select("node", "text").mapInArrow(deal, "bucket bigint, settled boolean, runs binary, nodes binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "code bigint, node bigint")
 
 
 def _known(codes: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -76,12 +160,11 @@ def _known(codes: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 
 def _open_windows(part: tb.Slice, own: Runs, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Flags of the runs repeated as a whole; start and code of each window that only its anchor speaks for."""
-    whole = _known(own.contents, found)
-    unclear = ~whole & _known(own.anchors, found)
+    """Flags of the runs repeated as a whole; start and code of each window to be looked at on its own."""
+    whole, unclear = _known(own.contents ^ _WHOLE, found), _known(own.contents ^ _OPEN, found)
     sizes = (own.last - own.first + 1)[unclear]
     starts = np.repeat(own.first[unclear] - np.r_[0, np.cumsum(sizes)[:-1]][:len(sizes)], sizes) + np.arange(sizes.sum())
-    return whole, starts, tb.span_codes(tb.prefix_codes(part.data), starts, starts + LENGTH) ^ np.uint64(2)
+    return whole, starts, tb.span_codes(tb.prefix_codes(part.data), starts, starts + LENGTH) ^ _WINDOW
 
 
 def _by_text(codes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -89,19 +172,6 @@ def _by_text(codes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list
     return [c.tobytes() for c in np.split(codes, np.searchsorted(places, offsets[1:-1]))]
 
 
-def _run_codes(text: Column) -> Column:
-    @F.arrow_udf("binary")
-    def codes(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in tb.slices(texts):
-            own = runs(*part)
-            both = np.stack([own.anchors, own.contents], axis=1).ravel()
-            out += _by_text(both, np.repeat(own.first, 2), part.offsets)
-        return pa.array(out, pa.binary())
-
-    return codes(text)
-
-
 def _found_in(part: tb.Slice, found: pa.Array, first: int) -> np.ndarray:
     """Sorted codes known to be shared, of all texts in the slice that starts at row ``first``."""
     own = found.slice(first, len(part.offsets) - 1).flatten()
@@ -180,10 +250,8 @@ def cut_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id), F.col(text)).alias("node"))
-    run_codes = rows.select("node", _run_codes(F.col("text")).alias("codes"))
-    # A run takes part with two codes of 8 bytes and covers about 70 bytes of text.
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    from_runs = stored(shared_codes(run_codes, total // 4), "shared-runs")
+    from_runs = stored(_shared_runs(rows, total), "shared-runs")
     packed = rows.select("doc_id", "node", _packed(F.col("text")).alias("packed"))
     unclear = packed.join(codes_by_node(from_runs), "node").select("node", _window_codes(F.col("packed"), F.col("codes")).alias("codes"))
     from_windows = stored(shared_codes(unclear, total // 2), "shared-windows")
