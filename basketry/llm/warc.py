@@ -2,12 +2,13 @@
 
 Pages with the same payload are resolved by shuffling their headers, not their
 content: the first of them is archived as a response, the others as revisit
-records that refer to it.  Archives are plain WARC 1.1 files written by Spark,
+records that refer to it.  Archives are gzipped WARC 1.1 files written by Spark,
 so they land wherever Spark can write, and are read back record by record.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         ("Content-Length", F.octet_length(block).cast("string")))
     # Two line ends close a record; the writer adds the last line feed itself.
     record = F.concat(F.lit("WARC/1.1\r\n"), header, F.lit("\r\n"), block, F.lit("\r\n\r"))
-    rows.select(record.alias("value")).write.option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("maxRecordsPerFile", PAGES_PER_FILE).text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
@@ -118,7 +119,7 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                rows = [{n: r[n] for n in names} for r in parse_records(archive.as_py())]
+                rows = [{n: r[n] for n in names} for r in parse_records(gzip.decompress(archive.as_py()))]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
