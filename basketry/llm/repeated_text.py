@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import textbytes as tb
-from basketry.llm.shared_codes import BUCKET_BYTES, codes_by_node, shared_codes
+from basketry.llm.shared_codes import BUCKET_BYTES, codes_by_node, packed_by_node, shared_codes
 from basketry.llm.storage import stored
 
 LENGTH = 200
 ANCHOR = 64
+UNPACKED = 200
 
 
 def _smallest(codes: np.ndarray, span: int) -> np.ndarray:
@@ -83,8 +84,13 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: in
     return Runs(first, last, tb.mix(low[first]), contents, periodic)
 
 
-# What is known of a run goes by its content's code with one of these marks; windows have a third.
-_WHOLE, _OPEN, _WINDOW = map(np.uint64, (1, 3, 2))
+# What is known of a run goes by its content's code with one of these marks.
+_WHOLE, _OPEN = map(np.uint64, (1, 3))
+
+
+def _window_code(codes: np.ndarray) -> np.ndarray:
+    """Codes of windows, apart from those of runs of the same content."""
+    return tb.mix(codes) & ~np.uint64(1)
 
 
 def _judged(anchors: np.ndarray, contents: np.ndarray, many: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +113,7 @@ def _judged(anchors: np.ndarray, contents: np.ndarray, many: np.ndarray, mixed:
 
 
 def _shared_runs(rows: DataFrame, total: int) -> DataFrame:
-    """``code`` and ``node`` for each run of a text that is repeated or has to be looked at."""
+    """``node`` and packed ``codes`` of the runs of a text that are repeated or have to be looked at."""
     buckets = total // 3 // BUCKET_BYTES + 1
     schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("runs", pa.binary()), ("nodes", pa.binary())])
     fields = np.dtype([("anchor", "u8"), ("content", "u8"), ("flags", "u1")])
@@ -148,10 +154,10 @@ def _shared_runs(rows: DataFrame, total: int) -> DataFrame:
         sent, nodes = column(False, "runs", fields), column(False, "nodes", np.int64)
         whole, opened, _ = _judged(sent["anchor"], sent["content"], sent["flags"] & 1 > 0, sent["flags"] & 2 > 0)
         codes = np.r_[column(True, "runs", np.uint64), (sent["content"] ^ _WHOLE)[whole], (sent["content"] ^ _OPEN)[opened]]
-        return pa.table({"code": codes.view(np.int64), "node": np.r_[column(True, "nodes", np.int64), nodes[whole], nodes[opened]]})
+        return packed_by_node(codes, np.r_[column(True, "nodes", np.int64), nodes[whole], nodes[opened]])
 
     dealt = rows.select("node", "text").mapInArrow(deal, "bucket bigint, settled boolean, runs binary, nodes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "code bigint, node bigint")
+    return dealt.groupBy("bucket").applyInArrow(meet, "node bigint, codes binary")
 
 
 def _known(codes: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -164,7 +170,7 @@ def _open_windows(part: tb.Slice, own: Runs, found: np.ndarray) -> tuple[np.ndar
     whole, unclear = _known(own.contents ^ _WHOLE, found), _known(own.contents ^ _OPEN, found)
     sizes = (own.last - own.first + 1)[unclear]
     starts = np.repeat(own.first[unclear] - np.r_[0, np.cumsum(sizes)[:-1]][:len(sizes)], sizes) + np.arange(sizes.sum())
-    return whole, starts, tb.span_codes(tb.prefix_codes(part.data), starts, starts + LENGTH) ^ _WINDOW
+    return whole, starts, _window_code(tb.span_codes(tb.prefix_codes(part.data), starts, starts + LENGTH))
 
 
 def _by_text(codes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -175,7 +181,7 @@ def _by_text(codes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list
 def _found_in(part: tb.Slice, found: pa.Array, first: int) -> np.ndarray:
     """Sorted codes known to be shared, of all texts in the slice that starts at row ``first``."""
     own = found.slice(first, len(part.offsets) - 1).flatten()
-    return np.unique(own.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+    return np.unique(np.frombuffer(b"".join(own.to_pylist()), np.uint64))
 
 
 def _packed(text: Column) -> Column:
@@ -189,15 +195,18 @@ def _packed(text: Column) -> Column:
     return pack(text)
 
 
-def _unpacked(packed: pa.Array) -> pa.Array:
-    return pa.array([pa.decompress(p["bytes"], p["size"], "zstd", asbytes=True) for p in packed.to_pylist()], pa.large_binary())
+def _slices(packed: pa.Array) -> Iterator[tb.Slice]:
+    """Slices of the packed texts, a few hundred of which are unpacked at a time."""
+    for first in range(0, len(packed), UNPACKED):
+        rows = packed.slice(first, UNPACKED).to_pylist()
+        yield from tb.slices(pa.array([pa.decompress(p["bytes"], p["size"], "zstd", asbytes=True) for p in rows], pa.large_binary()))
 
 
 def _window_codes(packed: Column, found: Column) -> Column:
     @F.arrow_udf("binary")
     def codes(packed: pa.Array, found: pa.Array) -> pa.Array:
         out: list[bytes] = []
-        for part in tb.slices(_unpacked(packed)):
+        for part in _slices(packed):
             _, starts, own = _open_windows(part, runs(*part), _found_in(part, found, len(out)))
             out += _by_text(own, starts, part.offsets)
         return pa.array(out, pa.binary())
@@ -213,7 +222,7 @@ def _remains(packed: Column, found: Column, with_kept: bool) -> Column:
     @F.arrow_udf(f"struct<{REMAINS}{', kept: binary' * with_kept}>")
     def cut(packed: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for part in tb.slices(_unpacked(packed)):
+        for part in _slices(packed):
             data, offsets = part
             own, shared = runs(*part), _found_in(part, found, len(rows))
             whole, starts, codes = _open_windows(part, own, shared)
@@ -254,7 +263,7 @@ def cut_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     from_runs = stored(_shared_runs(rows, total), "shared-runs")
     packed = rows.select("doc_id", "node", _packed(F.col("text")).alias("packed"))
     unclear = packed.join(codes_by_node(from_runs), "node").select("node", _window_codes(F.col("packed"), F.col("codes")).alias("codes"))
-    from_windows = stored(shared_codes(unclear, total // 2), "shared-windows")
+    from_windows = stored(shared_codes(unclear, total // 2, packed=True), "shared-windows")
     found = codes_by_node(from_runs.union(from_windows)).withColumnRenamed("node", "its_node")
     left = packed.join(found, F.col("node") == F.col("its_node"), "left")
-    return left.select("doc_id", _remains(F.col("packed"), F.coalesce("codes", F.array().cast("array<bigint>")), with_kept).alias("r")).select("doc_id", "r.*")
+    return left.select("doc_id", _remains(F.col("packed"), F.coalesce("codes", F.array().cast("array<binary>")), with_kept).alias("r")).select("doc_id", "r.*")

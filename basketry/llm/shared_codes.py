@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 16_000_000
+PORTION = 1_000_000
 _BLOCKS = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("codes", pa.binary()), ("nodes", pa.binary())])
 
 
@@ -28,27 +29,52 @@ def _repeated(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, first
 
 
-def shared_codes(members: DataFrame, codes_bytes: int) -> DataFrame:
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[int]]]:
+    """Codes of consecutive nodes, about `PORTION` at a time."""
+    own, owners, size = [], [], 0
+    for batch in batches:
+        for node, codes in zip(batch.column("node"), batch.column("codes"), strict=True):
+            own.append(np.frombuffer(codes.as_py() or b"", np.uint64))
+            owners.append(node.as_py())
+            size += len(own[-1])
+            if size >= PORTION:
+                yield own, owners
+                own, owners, size = [], [], 0
+    if own:
+        yield own, owners
+
+
+def packed_by_node(codes: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """A row for each node with all its codes in one binary."""
+    order = np.argsort(nodes, kind="stable")
+    codes, nodes = codes[order], nodes[order]
+    first = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]][:len(nodes)])
+    own = [c.tobytes() for c in np.split(codes, first[1:])] if len(first) else []
+    return pa.table({"node": pa.array(nodes[first], pa.int64()), "codes": pa.array(own, pa.binary())})
+
+
+def shared_codes(members: DataFrame, codes_bytes: int, packed: bool = False) -> DataFrame:
     """``code`` and ``node`` for every code that occurs at least twice.
 
     ``members`` has ``node`` and ``codes``, the node's packed codes, in all
-    about ``codes_bytes``.  Codes that meet within a batch are known to be
+    about ``codes_bytes``.  Codes that meet within a portion of a task are known to be
     shared; one of them stands for the others in the exchange, so a code that
-    very many nodes have doesn't fill its bucket.  A pair may be returned more
-    than once.
+    very many nodes have doesn't fill its bucket.  The lowest bit of a code
+    doesn't count and is returned as 0.  ``packed`` returns rows of ``node`` and
+    ``codes`` instead, with many codes in one binary.
     """
     buckets = 2 * codes_bytes // BUCKET_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [np.frombuffer(c.as_py() or b"", np.uint64) for c in batch.column("codes")]
-            codes = np.concatenate([*own, np.zeros(0, np.uint64)])
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(c) for c in own])
+        for own, owners in _portions(batches):
+            codes = np.concatenate(own) & ~np.uint64(1)
+            nodes = np.repeat(owners, [len(c) for c in own])
             shared, first = _repeated(codes)
             rows = []
-            for settled, chosen in ((True, shared), (False, first)):
-                # Blocks stay in order of nodes, which compresses well.
-                c, v = codes[chosen], nodes[chosen]
+            for settled, chosen in ((True, shared & ~first), (False, first)):
+                # Blocks stay in order of nodes, which compresses well.  The lowest bit says
+                # that a code stands for others.
+                c, v = codes[chosen] | (shared & first)[chosen], nodes[chosen]
                 bucket = (v.view(np.uint64) >> np.uint64(7) if settled else c >> np.uint64(11)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
@@ -62,13 +88,15 @@ def shared_codes(members: DataFrame, codes_bytes: int) -> DataFrame:
             parts = [np.frombuffer(v.as_py(), np.int64) for v, s in zip(table[name], table["settled"], strict=True) if s.as_py() == settled]
             return np.concatenate([*parts, np.zeros(0, np.int64)])
         codes, nodes = column(False, "codes"), column(False, "nodes")
-        shared, _ = _repeated(codes)
-        return pa.table({"code": np.r_[column(True, "codes"), codes[shared]], "node": np.r_[column(True, "nodes"), nodes[shared]]})
+        many, codes = codes & 1 > 0, codes & ~1
+        shared = _repeated(codes)[0] | many
+        codes, nodes = np.r_[column(True, "codes"), codes[shared]], np.r_[column(True, "nodes"), nodes[shared]]
+        return packed_by_node(codes, nodes) if packed else pa.table({"code": codes, "node": nodes})
 
     dealt = members.select("node", "codes").mapInArrow(deal, "bucket bigint, settled boolean, codes binary, nodes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "code bigint, node bigint")
+    return dealt.groupBy("bucket").applyInArrow(meet, "node bigint, codes binary" if packed else "code bigint, node bigint")
 
 
 def codes_by_node(shared: DataFrame) -> DataFrame:
-    """The distinct codes of each node as an array."""
-    return shared.groupBy("node").agg(F.collect_set("code").alias("codes"))
+    """The packed codes of each node together."""
+    return shared.groupBy("node").agg(F.collect_list("codes").alias("codes"))
