@@ -10,8 +10,8 @@ pivots within them:
   that agree on one form a region; everyone else is done.
 - In each region all documents are compared with one pivot.  Whoever links to
   it joins its component, and pairs within a component need no comparison.
-- The rest are compared only if their distances to the pivot differ by no more
-  than the triangle inequality allows for a link.  A region that is still too
+- The rest are compared only if they share enough regions, their sizes allow a
+  link, and so do, by the triangle inequality, their distances to the pivot.  A region that is still too
   large is dealt again into smaller ones by other classes, recursively.
 """
 
@@ -31,6 +31,8 @@ from basketry.llm.storage import stored
 
 PAIRS_PER_MEMBER = 30
 MOST_LEVELS = 4
+# Linked sets of this size and more agree on several classes, smaller ones at least on one.
+LARGE_SET, LARGE_AGREE = 64, 3
 
 
 def _shingle_sets(part: tb.Slice, size: int) -> Iterator[np.ndarray]:
@@ -55,8 +57,8 @@ def class_counts(size: int, percent: int) -> list[int]:
         return []
     scale = size.bit_length() - 1
     scales = [scale] + [scale + 1] * (100 * size // percent >= 1 << (scale + 1))
-    spare = {0: 32, 1: 32, 2: 31, 3: 30, 4: 15, 5: 14, 6: 10}
-    return [(100 - percent) * 2 * ((2 << s) - 1) // (100 + percent) + 1 + spare.get(s, 4) for s in scales]
+    spare = {0: 32, 1: 32, 2: 31, 3: 30, 4: 15, 5: 14, 6: 14}
+    return [(100 - percent) * 2 * ((2 << s) - 1) // (100 + percent) + 1 + spare.get(s, 12) for s in scales]
 
 
 def class_codes(codes: np.ndarray, percent: int, salt: int = 0) -> np.ndarray:
@@ -114,35 +116,45 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("united"))
 
 
+def _likely(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a`` and ``b`` that meet in enough regions and may link by their sizes."""
+    side = lambda c: sizes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"))
+    low, high = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
+    met = pairs.groupBy("a", "b").count().join(side("a"), "a").join(side("b"), "b")
+    return met.where((F.col("count") >= F.when(low < LARGE_SET, 1).otherwise(LARGE_AGREE)) & (low * 100 >= high * percent)).select("a", "b")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All links between nodes of a region that their components don't already follow from."""
     spark = sets.sparkSession
     link = F.col("shared") * 100 >= F.col("united") * percent
     links = spark.createDataFrame([], "a bigint, b bigint")
+    sizes = stored(sets.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("n")), "set-sizes")
     for level in range(1, MOST_LEVELS + 1):
         pivots = members.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
         seen = members.join(pivots.select("region", "a"), "region").withColumnRenamed("node", "b")
-        measured = stored(_distances(seen.where("a != b").select("a", "b").distinct(), sets), "pivot-distances")
+        measured = stored(_distances(_likely(seen.where("a != b"), sizes, percent), sets), "pivot-distances")
         links = links.union(measured.where(link).select("a", "b"))
         component = connected_components(links)
         distance = measured.select("a", "b", (1 - F.col("shared") / F.col("united")).alias("distance"))
-        placed = seen.join(distance, ["a", "b"]).join(component, F.col("b") == F.col("node"), "left").select(
+        placed = seen.join(distance, ["a", "b"], "left").join(component, F.col("b") == F.col("node"), "left").select(
             "region", F.col("b").alias("node"), "distance", F.coalesce("component", "b").alias("component"))
         mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         members = stored(placed.join(mixed.select("region"), "region"), "open-regions")
         # Members by region and component say how many pairs are left to compare.
-        sizes = members.groupBy("region", "component").count().groupBy("region").agg(
+        counts = members.groupBy("region", "component").count().groupBy("region").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        total = sizes.agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
+        total = counts.agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
         if not total.n:
             return links
         if total.pairs <= PAIRS_PER_MEMBER * total.n or level == MOST_LEVELS:
             break
         members = _dealt_again(members, sets, percent, level)
     a, b = (members.select("region", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "distance", "component"))) for s in "ab")
-    near = F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9
+    # Not every member was compared with the pivot.
+    near = F.coalesce(F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = a.join(b, "region").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & near)
-    rest = rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    rest = _likely(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), sizes, percent)
     return links.union(_distances(rest, sets).where(link).select("a", "b"))
 
 
