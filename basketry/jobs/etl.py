@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
-from basketry.schemas import ANOMALY_LOG, SHOPPERS, TABLES, VEHICLES
+from basketry.schemas import VEHICLES
 from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_read, connector_write
 from basketry.sources.files import parquet_overwrite, parquet_write_new
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
+from basketry.sources.versions import VersionedTable
 from basketry.sources.tables import Tables, read_table
 
 
@@ -94,8 +95,8 @@ def replicate_tables(spark: SparkSession, data_dir: str, target: str | None = No
                      tables=("shoppers", "purchases", "order_lines", "receipts", "vehicles",
                              "staff", "anomaly_log")) -> DataFrame:
     """Copy the retail tables in full to ``target`` and report row counts."""
-    source = ParquetStore(spark, data_dir, TABLES)
-    dest = ParquetStore(spark, _out(spark, target, "replicate_tables"), TABLES)
+    source = ParquetStore(spark, data_dir)
+    dest = ParquetStore(spark, _out(spark, target, "replicate_tables"))
     return _replicate(spark, source, dest, list(tables))
 
 
@@ -103,12 +104,16 @@ def replicate_tables(spark: SparkSession, data_dir: str, target: str | None = No
 
 def inactivity_status_refresh(spark: SparkSession, data_dir: str, output: str | None = None,
                               days: int = 180, as_of=None, clear_stale: bool = False) -> DataFrame:
-    """Write inactivity flags onto the profiles; the new profile table goes to ``output``."""
-    out = _out(spark, output, "inactivity_status_refresh")
+    """Write inactivity flags onto the profiles in the versioned table at ``output``.
+
+    The table starts as the profiles in ``data_dir``; later runs, of this and
+    the other profile jobs, go on from its current version.
+    """
+    table = VersionedTable(spark, _out(spark, output, "inactivity_status_refresh"))
     t = Tables(spark, data_dir)
-    flags = purchases.customer_inactivity(t.purchases, t.shoppers, days, as_of)
-    parquet_write_new(profiles.update_customer_status(t.shoppers, flags, clear_stale), out)
-    return spark.read.schema(SHOPPERS).parquet(out)
+    current = table.read(t.shoppers)
+    flags = purchases.customer_inactivity(t.purchases, current, days, as_of)
+    return table.write(profiles.update_customer_status(current, flags, clear_stale))
 
 
 def update_customer_status_clear_stale(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -117,12 +122,10 @@ def update_customer_status_clear_stale(spark: SparkSession, data_dir: str, outpu
 
 
 def favorite_category_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set each buyer's favorite category on the profiles, adding new buyers."""
-    out = _out(spark, output, "favorite_category_refresh")
+    """Set each buyer's favorite category in the versioned table at ``output``, adding new buyers."""
+    table = VersionedTable(spark, _out(spark, output, "favorite_category_refresh"))
     t = Tables(spark, data_dir)
-    updated = profiles.update_favorite_category(t.shoppers, categories.favorite_category(t.purchases))
-    parquet_write_new(updated, out)
-    return spark.read.schema(SHOPPERS).parquet(out)
+    return table.write(profiles.update_favorite_category(table.read(t.shoppers), categories.favorite_category(t.purchases)))
 
 
 def log_spending_anomalies(spark: SparkSession, log_path: str, sales: DataFrame, output: str,
@@ -130,10 +133,10 @@ def log_spending_anomalies(spark: SparkSession, log_path: str, sales: DataFrame,
     """Put the anomalies of ``sales`` into the keyed log at ``log_path``,
     writing the new log to ``output``.  Rerunning on the new log changes
     nothing."""
-    log = spark.read.schema(ANOMALY_LOG).parquet(log_path)
+    log = spark.read.parquet(log_path)
     new_log = profiles.log_anomalies(log, receipts.spending_anomalies(sales, multiplier))
     parquet_write_new(new_log, output)
-    return spark.read.schema(ANOMALY_LOG).parquet(output)
+    return spark.read.parquet(output)
 
 
 def spending_anomaly_logging(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -151,27 +154,27 @@ def put_sale_amounts(spark: SparkSession, data_dir: str, output: str | None = No
     new_log = keyed_put(t.anomaly_log, profiles.sale_amount_items(t.receipts),
                         ["customer_id", "transaction_id"], order_by=["arrived_at"])
     parquet_write_new(new_log, out)
-    return spark.read.schema(ANOMALY_LOG).parquet(out)
+    return spark.read.parquet(out)
 
 
 def update_last_sale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set ``last_sale_at`` on every buyer's profile (creating missing ones);
-    the new profile table goes to a new folder."""
-    out = _out(spark, output, "keyed_update")
+    """Set ``last_sale_at`` on every buyer's profile in the versioned table at
+    ``output``, creating missing ones."""
+    table = VersionedTable(spark, _out(spark, output, "keyed_update"))
     t = Tables(spark, data_dir)
-    updated = keyed_update(t.shoppers, profiles.latest_sale_changes(t.receipts), "customer_id",
+    updated = keyed_update(table.read(t.shoppers), profiles.latest_sale_changes(t.receipts), "customer_id",
                            assume_unique=True)
-    parquet_write_new(updated, out)
-    return spark.read.parquet(out)
+    return table.write(updated)
 
 
 # -- connector exports ----------------------------------------------------------
 
 def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: str = "customer_tiers",
-                          existing: bool = False, **options) -> DataFrame:
+                          existing: bool = True, **options) -> DataFrame:
     """Save customer tiers to a keyed database table by customer_id.
 
     Earlier rows with other keys stay; rows with the same key are replaced.
+    ``existing=False`` creates the table and fails if there is one already.
     The merged state is checkpointed to the shared folder before the table
     it was read from is overwritten.
     """
@@ -180,7 +183,7 @@ def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: s
     if existing:
         current = connector_read(spark, table, url, **options)
         tiers = cut_lineage(keyed_put(current, tiers, "customer_id", assume_unique=True))
-    connector_write(tiers, table, url, mode="overwrite", **options)
+    connector_write(tiers, table, url, mode="overwrite" if existing else "errorifexists", **options)
     return connector_read(spark, table, url, **options)
 
 

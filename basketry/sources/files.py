@@ -37,7 +37,7 @@ def parse_csv_marked(spark: SparkSession, path: str, schema: T.StructType,
               .option("header", True)
               .option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("enforceSchema", True)
+              .option("enforceSchema", False)  # refuse files whose header names other columns
               .option("nullValue", "")
               .option("emptyValue", "")
               .option("ignoreLeadingWhiteSpace", False)

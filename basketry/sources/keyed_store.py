@@ -49,6 +49,8 @@ def _convert(value, dtype: T.DataType):
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return float(value)
     if isinstance(dtype, T.BooleanType):
+        if isinstance(value, str):
+            return {"true": True, "false": False}[value.strip().lower()]
         return bool(value)
     if isinstance(dtype, T.StringType):
         return str(value)

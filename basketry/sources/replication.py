@@ -10,17 +10,14 @@ from basketry.sources.connectors import connector_bounds, connector_read, connec
 class ParquetStore:
     """Tables as ``<root>/<name>.parquet`` folders."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None):
-        self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas or {}
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self.schemas:
-            reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self.path(name))

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.schemas import TABLES
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; known tables are read with their declared schema."""
-    reader = spark.read
-    schema = TABLES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read one table with all columns it has, those that keyed updates added included."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:

@@ -176,12 +176,13 @@ def test_vehicle_filter_command_line(spark, scratch, capsys):
 
 def test_command_line_runs_a_job(spark, scratch, capsys):
     from basketry.jobs import etl
+    from basketry.sources.versions import VersionedTable
     from tests.conftest import data_dir
     out = os.path.join(scratch, "status")
     etl._main(["run", "inactivity_status_refresh", "--data", data_dir("sf0.001"), "--output", out,
                "--as-of", "2024-06-30"])
     assert "inactivity_status_refresh:" in capsys.readouterr().out
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_dir('sf0.001')}/shoppers.parquet").count()
+    assert VersionedTable(spark, out).read(None).count() == spark.read.parquet(f"{data_dir('sf0.001')}/shoppers.parquet").count()
 
 
 def test_store_item_values_take_the_declared_types():
