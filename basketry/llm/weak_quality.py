@@ -28,9 +28,9 @@ LABELLERS = {
         "symbols for letters": "n_symbols > 0.05 * word_chars",
         "capitals": "n_capitals > 0.4 * n_letters and n_letters > 20",
         "shouting": "n_marks > 0.2 * n_words",
-        "repeated passages": "n_repeat_words > 0.2 * n_words",
+        "repeated passages": "n_repeat_words > 0.9 * n_words",
         "few distinct words": "n_distinct_words < 0.3 * n_words and n_words < 2000",
-        "repeated lines": "n_dup_lines > 0.3 * n_lines",
+        "repeated lines": "n_dup_lines > 0.5 * n_lines",
     },
     "tone": {
         "insult": "n_insults > 0",
@@ -104,7 +104,8 @@ def fit_scorer(owners: np.ndarray, buckets: np.ndarray, x: np.ndarray, bad: np.n
     centre, scale = x.mean(0), x.std(0) + 1e-6
     x = np.clip((x - centre) / scale, -5, 5)
     used, place = np.unique(buckets, return_inverse=True)
-    common = np.bincount(place, minlength=len(used)) >= 5  # rarer words say nothing reliable
+    # Rarer words say nothing reliable, and in long texts their weights would add up.
+    common = np.bincount(place, minlength=len(used)) >= max(5, len(x) // 300)
     owners, used, place = owners[common[place]], used[common], (np.cumsum(common) - 1)[place[common[place]]]
     w, v, start = np.zeros(len(used)), np.zeros(x.shape[1]), 0.0
     squares = [np.full(len(used), 1e-8), np.full(x.shape[1], 1e-8), 1e-8]
