@@ -10,13 +10,16 @@ pivots within them:
   that agree on one form a region; everyone else is done.
 - In each region all documents are compared with one pivot.  Whoever links to
   it joins its component, and pairs within a component need no comparison.
-- The rest are compared only if they share enough regions, their sizes allow a
-  link, and so do, by the triangle inequality, their distances to the pivot.  A region that is still too
-  large is dealt again into smaller ones by other classes, recursively.
+- The rest are compared only if they share enough regions, their outlines (size
+  and a small parity bitmap of the set) allow a link, and so do, by the triangle
+  inequality, their distances to the pivot.  A region that is still too large is
+  dealt again into smaller ones by other classes, which are joined in the same way.
 """
 
 from __future__ import annotations
 
+import bisect
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +33,11 @@ from basketry.llm.shared_codes import shared_codes
 from basketry.llm.storage import stored
 
 PAIRS_PER_MEMBER = 30
-MOST_LEVELS = 4
-# Linked sets of this size and more agree on several classes, smaller ones at least on one.
-LARGE_SET, LARGE_AGREE = 64, 3
+# Every dealing multiplies the rows of a node by its classes, so regions are dealt again once.
+MOST_LEVELS = 2
+MOST_SCALES = 40
+# Sets of this size and more are compared with a pivot that they meet in so many regions.
+LARGE_SET, PIVOT_REGIONS = 64, 3
 
 
 def _shingle_sets(part: tb.Slice, size: int) -> Iterator[np.ndarray]:
@@ -46,19 +51,50 @@ def _shingle_sets(part: tb.Slice, size: int) -> Iterator[np.ndarray]:
         yield np.unique(own)
 
 
-def class_counts(size: int, percent: int) -> list[int]:
-    """Into how many classes a set of ``size`` is dealt, once for each scale it may meet a partner on.
+def _scales(size: int, percent: int) -> list[int]:
+    """The scales on which a set of ``size`` may meet a partner: that of the larger of the two.
 
-    Sizes from 2**b to 2**(b + 1) - 1 share a scale.  There are more classes
-    than linked sets can have differences, and enough more that some shared
-    shingle falls into an equal class but for one pair in a hundred million.
+    Sizes from 2**b to 2**(b + 1) - 1 share scale b.
     """
     if size < 1:
         return []
     scale = size.bit_length() - 1
-    scales = [scale] + [scale + 1] * (100 * size // percent >= 1 << (scale + 1))
+    return [scale] + [scale + 1] * (100 * size // percent >= 1 << (scale + 1))
+
+
+def _classes(scale: int, percent: int) -> int:
+    """Into how many classes the sets of a scale are dealt.
+
+    There are more classes than linked sets can have differences, and enough
+    more that some shared shingle falls into an equal class but for one pair in
+    a hundred million.
+    """
     spare = {0: 32, 1: 32, 2: 31, 3: 30, 4: 15, 5: 14, 6: 14}
-    return [(100 - percent) * 2 * ((2 << s) - 1) // (100 + percent) + 1 + spare.get(s, 12) for s in scales]
+    return (100 - percent) * 2 * ((2 << scale) - 1) // (100 + percent) + 1 + spare.get(scale, 12)
+
+
+def class_counts(size: int, percent: int) -> list[int]:
+    """Into how many classes a set of ``size`` is dealt, once for each scale it may meet a partner on."""
+    return [_classes(scale, percent) for scale in _scales(size, percent)]
+
+
+def _least_agreeing(scale: int, percent: int) -> int:
+    """On how many classes linked sets agree at least, but for one pair in a hundred million.
+
+    A class agrees with probability ``p`` if no difference and some shared
+    shingle falls into it; Chernoff's bound holds for the number of such classes.
+    """
+    classes = _classes(scale, percent)
+    both = np.linspace((1 << scale) * (1 + percent / 100), 2 * ((2 << scale) - 1), 100)
+    differing = both * (100 - percent) / (100 + percent)
+    missed = 1 - 1 / classes
+    p = float(np.min(missed ** differing * (1 - missed ** ((both - differing) / 2))))
+
+    def likely(agreeing: int) -> bool:
+        q = agreeing / classes
+        return classes * (q * math.log(q / p) + (1 - q) * math.log((1 - q) / (1 - p))) <= math.log(1e8)
+
+    return 1 + bisect.bisect_left(range(1, int(classes * p)), True, key=likely)
 
 
 def class_codes(codes: np.ndarray, percent: int, salt: int = 0) -> np.ndarray:
@@ -97,6 +133,46 @@ def _shingles(text: Column, size: int) -> Column:
     return shingles(text)
 
 
+def parity_bits(codes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``codes`` falls on each bit of a bitmap of two to four bits a code.
+
+    Each difference between two sets changes one bit, so their bitmaps differ
+    in no more bits than the sets in shingles.
+    """
+    bits = 2 << max(len(codes), 4).bit_length()
+    at = (tb.mix(codes) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=bits).astype(np.uint8) & 1, bitorder="little")
+
+
+def _least_differences(a: bytes, b: bytes) -> int:
+    """A number of shingles that two sets differ in at least, from their bitmaps."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _outlines(sets: DataFrame) -> DataFrame:
+    """Number of shingles ``n`` and parity ``bits`` of each node."""
+    @F.arrow_udf("binary")
+    def bits(shingles: pa.Array) -> pa.Array:
+        return pa.array([parity_bits(np.frombuffer(s.as_py(), np.uint64)).tobytes() for s in shingles], pa.binary())
+
+    return sets.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("n"), bits("shingles").alias("bits"))
+
+
+def _least_regions(size: Column, percent: int) -> Column:
+    """In how many regions a set of ``size`` meets any set it links to."""
+    agreeing = F.array(*(F.lit(_least_agreeing(scale, percent)).cast("bigint") for scale in range(MOST_SCALES)))
+    return F.element_at(agreeing, F.length(F.bin(size)))
+
+
+def _in_enough(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``members`` without the nodes that are in too few regions to link with anyone."""
+    counted = members.groupBy("node").count().join(sizes.select("node", "n"), "node")
+    return members.join(counted.where(F.col("count") >= _least_regions(F.col("n"), percent)), "node", "left_semi")
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` of nodes ``a`` and ``b`` with their shared and united shingles counted."""
     @F.arrow_udf("bigint")
@@ -110,18 +186,30 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pa.array(out, pa.int64())
 
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set"))
-    met = pairs.join(side("b"), "b").join(side("a"), "a")
+    met = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
     both = (F.octet_length("a_set") + F.octet_length("b_set")) / 8
     counted = met.select("a", "b", both.cast("bigint").alias("both"), shared("a_set", "b_set").alias("shared"))
     return counted.select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("united"))
 
 
-def _likely(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs ``a`` and ``b`` that meet in enough regions and may link by their sizes."""
-    side = lambda c: sizes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"))
-    low, high = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    met = pairs.groupBy("a", "b").count().join(side("a"), "a").join(side("b"), "b")
-    return met.where((F.col("count") >= F.when(low < LARGE_SET, 1).otherwise(LARGE_AGREE)) & (low * 100 >= high * percent)).select("a", "b")
+def _sized(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a`` and ``b`` whose sizes allow a link, with the ``count`` of regions they meet in."""
+    met = pairs.groupBy("a", "b").count()
+    for c in "ab":
+        met = met.join(outlines.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits")), c)
+    return met.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
+
+
+def _likely(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a`` and ``b`` that meet in enough regions and may link by their outlines."""
+    @F.arrow_udf("bigint")
+    def differences(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([_least_differences(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.int64())
+
+    enough = [F.col("count") >= _least_regions(F.col(n), percent) for n in ("a_n", "b_n")]
+    apart = differences("a_bits", "b_bits") * (100 + percent)
+    return _sized(pairs, outlines, percent).where(enough[0] & enough[1]).where(
+        apart <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,18 +217,21 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     spark = sets.sparkSession
     link = F.col("shared") * 100 >= F.col("united") * percent
     links = spark.createDataFrame([], "a bigint, b bigint")
-    sizes = stored(sets.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("n")), "set-sizes")
+    outlines = stored(_outlines(sets), "set-outlines")
     for level in range(1, MOST_LEVELS + 1):
         pivots = members.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
         seen = members.join(pivots.select("region", "a"), "region").withColumnRenamed("node", "b")
-        measured = stored(_distances(_likely(seen.where("a != b"), sizes, percent), sets), "pivot-distances")
+        # Distances of nodes that don't link to the pivot are of use too, unless they hardly meet it.
+        often = F.col("count") >= F.when(F.least("a_n", "b_n") < LARGE_SET, 1).otherwise(PIVOT_REGIONS)
+        compared = _sized(seen.where("a != b"), outlines, percent).where(often)
+        measured = stored(_distances(compared, sets), "pivot-distances")
         links = links.union(measured.where(link).select("a", "b"))
         component = connected_components(links)
         distance = measured.select("a", "b", (1 - F.col("shared") / F.col("united")).alias("distance"))
         placed = seen.join(distance, ["a", "b"], "left").join(component, F.col("b") == F.col("node"), "left").select(
             "region", F.col("b").alias("node"), "distance", F.coalesce("component", "b").alias("component"))
         mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = stored(placed.join(mixed.select("region"), "region"), "open-regions")
+        members = _in_enough(stored(placed.join(mixed.select("region"), "region"), "open-regions"), outlines, percent)
         # Members by region and component say how many pairs are left to compare.
         counts = members.groupBy("region", "component").count().groupBy("region").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
@@ -154,7 +245,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Not every member was compared with the pivot.
     near = F.coalesce(F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = a.join(b, "region").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & near)
-    rest = _likely(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), sizes, percent)
+    rest = _likely(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), outlines, percent)
     return links.union(_distances(rest, sets).where(link).select("a", "b"))
 
 
@@ -186,7 +277,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Equal sets are one node, under the smallest id.
     nodes = named.groupBy("digest").agg(F.min("id").alias("node"), F.first("codes").alias("codes"))
     size = rows.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
-    regions = stored(shared_codes(nodes, size).withColumnRenamed("code", "region"), "regions")
+    shared = stored(shared_codes(nodes, size).withColumnRenamed("code", "region"), "shared-classes")
+    regions = stored(_in_enough(shared, named.select(F.col("id").alias("node"), "n"), percent), "regions")
     wanted = regions.select("node").distinct()
     sets = stored(docs.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text")).join(wanted, "node")
                   .select("node", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")
