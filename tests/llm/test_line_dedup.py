@@ -33,3 +33,14 @@ def test_equal_rows_and_unnamed_rows(spark):
     docs = spark.createDataFrame([one, one, two, two], "doc_id bigint, text string, source string, hash int, row string")
     assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["a\nb\nc", "a\nb\nc", "end", "end"]
     assert drop_repeated_lines(empty(spark)).count() == 0
+
+
+def test_passages_within_lines(spark):
+    # Made-up sentences of six words each.
+    a, b, c, d, e = (f"{x} went to the {x} market." for x in ("Ann", "Bob", "Cleo", "Dan", "Eve"))
+    long = " ".join(f"word{i}" for i in range(60))
+    texts = [f"{a} {b} {c} {d}", f"{e} {b} {c} {d} Then home.\nEnd", f"{e}\n{a}\n{b} {c}\nEnd", f"Start\n{long}", f"{long}\nOther",
+             "No. Not so. Yes. More", "No. Not so. Yes. Less", f"{e} {a} {d}"]
+    rows = drop_repeated_lines(docs_of(spark, texts), into="removed").orderBy("doc_id").collect()
+    assert [(r.text, r.removed) for r in rows] == [
+        (texts[0], 0), (f"{e} Then home.\nEnd", 1), (f"{e}\nEnd", 2), (texts[3], 0), ("Other", 1), *((t, 0) for t in texts[5:])]
