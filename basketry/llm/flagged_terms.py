@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import textbytes as tb
+from basketry.llm.storage import stored
 from basketry.llm.text_stats import INSULTS, word_codes
 
 MOST_LABELLED = 20_000
@@ -43,13 +44,15 @@ def flagged_terms(docs: DataFrame, labels: DataFrame, flag: Column, doc_id: str
 
     A word counts if nearly all labelled texts that use it are flagged, and if
     those are at least `LEAST_TEXTS` and `LEAST_PART` of all flagged texts:
-    copies of one flagged text share rare words that say nothing.  At most ``most`` labelled documents are read.
+    copies of one flagged text share rare words that say nothing.  Equal texts
+    count once, in both numbers.  At most ``most`` labelled documents are read.
     """
     sample = F.broadcast(labelled_sample(labels, flag, doc_id, most))  # bounded by ``most``
     texts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, F.col("id") == F.col("labelled"))
              .groupBy(F.xxhash64("text").alias("code")).agg(F.first("text").alias("text"), F.max("flag").alias("flag")))
-    flagged = sample.where("flag").count()
-    used = texts.select("flag", F.explode(_plain_words(F.col("text"))).alias("word"))
+    texts = stored(texts.select("flag", _plain_words(F.col("text")).alias("words")), "labelled-words")
+    flagged = texts.where("flag").count()
+    used = texts.select("flag", F.explode("words").alias("word"))
     learned = (used.groupBy("word").agg(F.count("*").alias("n"), F.count_if("flag").alias("flagged"))
                .where((F.col("flagged") >= max(LEAST_TEXTS, LEAST_PART * flagged)) & (F.col("flagged") >= LEAST_SHARE * F.col("n"))))
     found = np.array([r.word for r in learned.select("word").collect()], np.int64).view(np.uint64)

@@ -59,3 +59,11 @@ def test_learns_words_of_flagged_texts(spark):
     labels = spark.createDataFrame([(i + 1, i % 10 == 5) for i in range(400)], "doc_id bigint, flag boolean")
     found = flagged_terms.flagged_terms(docs_of(spark, texts), labels, F.col("flag"))
     assert flagged_terms.word_codes(["blorptic"])[0] in found and len(found) == 11
+
+
+def test_copies_of_a_flagged_text_hide_no_words(spark):
+    texts, _ = corpus(400)
+    texts = [t + (" blorptic" if i % 10 == 5 else "") for i, t in enumerate(texts)] + ["one flagged text"] * 4500
+    labels = spark.createDataFrame([(i + 1, i % 10 == 5 or i >= 400) for i in range(len(texts))], "doc_id bigint, flag boolean")
+    found = flagged_terms.flagged_terms(docs_of(spark, texts), labels, F.col("flag"))
+    assert flagged_terms.word_codes(["blorptic"])[0] in found and len(found) == 11
