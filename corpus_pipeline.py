@@ -39,9 +39,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix of sources takes, with how many words of each it takes."""
+    """The documents that the mix of sources takes, one row for each time; ``taken`` is the words of that row."""
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.mix_sources(sized, "size").where("taken > 0")
+    mix = mixing.mix_sources(sized, "size").where("taken > 0")
+    return mix.withColumn("taken", F.explode(F.array_repeat("size", (F.col("taken") / F.col("size")).cast("int"))))
 
 
 STAGES = [

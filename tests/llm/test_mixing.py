@@ -1,7 +1,8 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketry.llm.mixing import mix_sources, word_count
 from tests.llm.common import WORD, docs_of, empty
 
@@ -47,3 +48,11 @@ def test_targets_and_taken_words(spark):
 
 def test_empty_table(spark):
     assert mix_sources(empty(spark).withColumn("size", F.lit(1)), "size").count() == 0
+
+
+def test_a_row_for_each_time_taken(spark):
+    docs = docs_of(spark, ["one two three"] * 20 + ["four five"] * 400, ["a"] * 20 + ["b"] * 400)
+    expected = {r.doc_id: r.taken for r in mix_sources(docs.withColumn("size", word_count(F.col("text"))), "size").collect() if r.taken}
+    rows = corpus_pipeline.mixed(spark, docs, "").collect()
+    assert all(r.taken == r.size for r in rows) and len(rows) > len(expected)
+    assert Counter(r.doc_id for r in rows for _ in range(r.size)) == expected
