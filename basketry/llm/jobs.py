@@ -17,11 +17,13 @@ from basketry.llm import (
     decontaminate,
     flagged_terms,
     jaccard,
+    lexical_search,
     line_dedup,
     mixing,
     repeated_text,
     token_counts,
     url_filter,
+    vector_search,
     warc,
     weak_quality,
 )
@@ -114,3 +116,14 @@ def page_archive(spark: SparkSession, data: str) -> DataFrame:
     page = lambda c: F.when(F.col(c) != warc.RECORD_NAME, F.substring(F.col(c), len(warc.RECORD_NAME) + 1, 40).cast("bigint"))
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def benchmark_sources(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, word for word."""
+    return lexical_search.best_documents(table(spark, data, "documents"), table(spark, data, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th vector among all."""
+    vectors = table(spark, data, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
