@@ -1,24 +1,28 @@
 """Linking near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Jaccard distance is a metric, but unrelated documents are all at distance 1
-from each other, so pivots alone can't part a corpus.  The join therefore
-first forms regions of documents that could be near each other, and uses
-pivots within them:
-
-- Shingles are dealt into classes, more of them than two linked documents can
-  have differences, so linked documents agree on a whole class.  Documents
-  that agree on one form a region; everyone else is done.
-- In each region all documents are compared with one pivot.  Whoever links to
-  it joins its component, and pairs within a component need no comparison.
-- The rest are compared only if they share enough regions, their outlines (size
-  and a small parity bitmap of the set) allow a link, and so do, by the triangle
-  inequality, their distances to the pivot.  A region that is still too large is
-  dealt again into smaller ones by other classes, which are joined in the same way.
+from each other, so documents alone can't serve as pivots for a whole corpus.
+The join narrows down in steps:
+
+- All shingles, in a random order, are pivots first: a document lies in the region
+  of the first one that it holds.  Four such orders together name a region, and
+  there are so many of these that linked documents share one.
+- In every region documents become pivots.  Each takes in the members that are near
+  it, and whoever is near none becomes a pivot itself.  Linked members then
+  form components, and pairs within a component need no comparison.
+- In regions with several components all other pairs are compared.
+
+Large regions are split into Voronoi cells around some of their documents, again and
+again while that makes them smaller.  By the triangle inequality a document near
+a border is copied to the cells beyond it, so no link is lost.
+
+Within a region the metric is the number of differing bits between outlines, small
+parity bitmaps of the sets, which never exceeds the number of differing
+shingles.  Pairs that may link by it are compared exactly, on whole sets.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Iterator
 
@@ -32,12 +36,12 @@ from basketry.llm.components import connected_components
 from basketry.llm.shared_codes import shared_codes
 from basketry.llm.storage import stored
 
-PAIRS_PER_MEMBER = 30
-# Every dealing multiplies the rows of a node by its classes, so regions are dealt again once.
-MOST_LEVELS = 2
-MOST_SCALES = 40
-# Sets of this size and more are compared with a pivot that they meet in so many regions.
-LARGE_SET, PIVOT_REGIONS = 64, 3
+ORDERS = 4
+# Members of a region that one task compares, and from how many on it splits them into cells.
+MOST_MEMBERS, CELL = 4_096, 512
+CELL_PIVOTS = 16
+# Outlines in a task's group of regions.
+GROUP_BYTES = 4_000_000
 
 
 def _shingle_sets(part: tb.Slice, size: int) -> Iterator[np.ndarray]:
@@ -51,126 +55,69 @@ def _shingle_sets(part: tb.Slice, size: int) -> Iterator[np.ndarray]:
         yield np.unique(own)
 
 
-def _scales(size: int, percent: int) -> list[int]:
-    """The scales on which a set of ``size`` may meet a partner: that of the larger of the two.
-
-    Sizes from 2**b to 2**(b + 1) - 1 share scale b.
-    """
-    if size < 1:
-        return []
-    scale = size.bit_length() - 1
-    return [scale] + [scale + 1] * (100 * size // percent >= 1 << (scale + 1))
-
-
-def _classes(scale: int, percent: int) -> int:
-    """Into how many classes the sets of a scale are dealt.
-
-    There are more classes than linked sets can have differences, and enough
-    more that some shared shingle falls into an equal class but for one pair in
-    a hundred million.
-    """
-    spare = {0: 32, 1: 32, 2: 31, 3: 30, 4: 15, 5: 14, 6: 14}
-    return (100 - percent) * 2 * ((2 << scale) - 1) // (100 + percent) + 1 + spare.get(scale, 12)
+def region_count(percent: int) -> int:
+    """How many regions a document lies in: linked ones share none with a chance of one in a hundred million."""
+    return math.ceil(math.log(1e-8) / math.log(1 - (percent / 100) ** ORDERS))
 
 
-def class_counts(size: int, percent: int) -> list[int]:
-    """Into how many classes a set of ``size`` is dealt, once for each scale it may meet a partner on."""
-    return [_classes(scale, percent) for scale in _scales(size, percent)]
+def region_codes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """Codes of the regions of a set: the first shingles it holds in `ORDERS` random orders each."""
+    if not len(shingles):
+        return np.zeros(0, np.uint64)
+    orders = tb.mix(np.arange(1, count * ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+    if len(shingles) < 64:
+        first = (shingles[None] * orders[:, None]).min(axis=1)
+    else:
+        first = np.array([(shingles * order).min() for order in orders])
+    code = np.arange(count, dtype=np.uint64)
+    for own in first.reshape(count, ORDERS).T:
+        code = tb.mix(code ^ own) + np.uint64(1)
+    return code
 
 
-def _least_agreeing(scale: int, percent: int) -> int:
-    """On how many classes linked sets agree at least, but for one pair in a hundred million.
-
-    A class agrees with probability ``p`` if no difference and some shared
-    shingle falls into it; Chernoff's bound holds for the number of such classes.
-    """
-    classes = _classes(scale, percent)
-    both = np.linspace((1 << scale) * (1 + percent / 100), 2 * ((2 << scale) - 1), 100)
-    differing = both * (100 - percent) / (100 + percent)
-    missed = 1 - 1 / classes
-    p = float(np.min(missed ** differing * (1 - missed ** ((both - differing) / 2))))
-
-    def likely(agreeing: int) -> bool:
-        q = agreeing / classes
-        return classes * (q * math.log(q / p) + (1 - q) * math.log((1 - q) / (1 - p))) <= math.log(1e8)
-
-    return 1 + bisect.bisect_left(range(1, int(classes * p)), True, key=likely)
-
-
-def class_codes(codes: np.ndarray, percent: int, salt: int = 0) -> np.ndarray:
-    """A code for the content of each class that has a shingle."""
-    dealt = tb.mix(codes + np.uint64(salt * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-    dealt.sort()
-    out = []
-    for classes in class_counts(len(codes), percent):
-        own = (dealt >> np.uint64(32)) * np.uint64(classes) >> np.uint64(32)
-        first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-        out.append(tb.mix(np.add.reduceat(tb.mix(dealt), first) + own[first] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(classes)))
-    return np.concatenate([*out, np.zeros(0, np.uint64)])
+def _digest(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a set."""
+    return np.array([tb.mix(shingles).sum(), tb.mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
 
 
 def _summaries(text: Column, size: int, percent: int) -> Column:
-    """Number of shingles, a 128-bit digest of the set, and its class codes."""
+    """Number of shingles, a digest of the set, and its region codes."""
     @F.arrow_udf("struct<n: bigint, digest: binary, codes: binary>")
     def summarise(texts: pa.Array) -> pa.Array:
-        n, digests, classes = [], [], []
-        for part in tb.slices(texts):
-            for own in _shingle_sets(part, size):
-                n.append(len(own))
-                digests.append(np.array([tb.mix(own).sum(), tb.mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes())
-                classes.append(class_codes(own, percent).tobytes())
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(classes, pa.binary())],
+        rows = [(len(own), _digest(own), region_codes(own, region_count(percent)).tobytes())
+                for part in tb.slices(texts) for own in _shingle_sets(part, size)]
+        n, digests, codes = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(codes, pa.binary())],
                                           ["n", "digest", "codes"])
 
     return summarise(text)
 
 
-def _shingles(text: Column, size: int) -> Column:
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([own.tobytes() for part in tb.slices(texts) for own in _shingle_sets(part, size)], pa.binary())
-
-    return shingles(text)
-
-
-def parity_bits(codes: np.ndarray) -> np.ndarray:
-    """Whether an odd number of ``codes`` falls on each bit of a bitmap of two to four bits a code.
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit of a bitmap, of two to four bits a shingle from 16 on.
 
     Each difference between two sets changes one bit, so their bitmaps differ
     in no more bits than the sets in shingles.
     """
-    bits = 2 << max(len(codes), 4).bit_length()
-    at = (tb.mix(codes) & np.uint64(bits - 1)).astype(np.int64)
+    bits = 2 << max(len(shingles), 16).bit_length()
+    at = (tb.mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=bits).astype(np.uint8) & 1, bitorder="little")
 
 
-def _least_differences(a: bytes, b: bytes) -> int:
-    """A number of shingles that two sets differ in at least, from their bitmaps."""
-    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    while len(b) > len(a):
-        b = b[:len(b) // 2] ^ b[len(b) // 2:]
-    return int(np.bitwise_count(a ^ b).sum())
-
-
-def _outlines(sets: DataFrame) -> DataFrame:
-    """Number of shingles ``n`` and parity ``bits`` of each node."""
-    @F.arrow_udf("binary")
-    def bits(shingles: pa.Array) -> pa.Array:
-        return pa.array([parity_bits(np.frombuffer(s.as_py(), np.uint64)).tobytes() for s in shingles], pa.binary())
-
-    return sets.select("node", (F.octet_length("shingles") / 8).cast("bigint").alias("n"), bits("shingles").alias("bits"))
-
-
-def _least_regions(size: Column, percent: int) -> Column:
-    """In how many regions a set of ``size`` meets any set it links to."""
-    agreeing = F.array(*(F.lit(_least_agreeing(scale, percent)).cast("bigint") for scale in range(MOST_SCALES)))
-    return F.element_at(agreeing, F.length(F.bin(size)))
+def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node``, its ``shingles``, their number ``n`` and parity ``bits``, for each row of ``wanted``.
 
+    ``docs`` has ``id`` and ``text``.  Of rows that share an id, the one with the node's digest counts.
+    """
+    @F.arrow_udf("struct<digest: binary, shingles: binary, n: bigint, bits: binary>")
+    def whole(texts: pa.Array) -> pa.Array:
+        rows = [(_digest(own), own.tobytes(), len(own), parity_bits(own).tobytes()) for part in tb.slices(texts) for own in _shingle_sets(part, size)]
+        kinds = (pa.binary(), pa.binary(), pa.int64(), pa.binary())
+        columns = zip(*rows, strict=True) if rows else ((),) * 4
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["digest", "shingles", "n", "bits"])
 
-def _in_enough(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """``members`` without the nodes that are in too few regions to link with anyone."""
-    counted = members.groupBy("node").count().join(sizes.select("node", "n"), "node")
-    return members.join(counted.where(F.col("count") >= _least_regions(F.col("n"), percent)), "node", "left_semi")
+    found = docs.join(wanted, "id").select("id", "node", whole(F.col("text")).alias("s")).where(F.xxhash64("s.digest") == F.col("node"))
+    return found.groupBy("id", "node").agg(F.first("s").alias("s")).select("node", "s.shingles", "s.n", "s.bits")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,73 +139,95 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("united"))
 
 
-def _sized(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs ``a`` and ``b`` whose sizes allow a link, with the ``count`` of regions they meet in."""
-    met = pairs.groupBy("a", "b").count()
-    for c in "ab":
-        met = met.join(outlines.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits")), c)
-    return met.where(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
+def _apart(bits: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits ^ one).sum(axis=1, dtype=np.int64)
 
 
-def _likely(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs ``a`` and ``b`` that meet in enough regions and may link by their outlines."""
-    @F.arrow_udf("bigint")
-    def differences(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([_least_differences(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.int64())
-
-    enough = [F.col("count") >= _least_regions(F.col(n), percent) for n in ("a_n", "b_n")]
-    apart = differences("a_bits", "b_bits") * (100 + percent)
-    return _sized(pairs, outlines, percent).where(enough[0] & enough[1]).where(
-        apart <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links between nodes of a region that their components don't already follow from."""
-    spark = sets.sparkSession
-    link = F.col("shared") * 100 >= F.col("united") * percent
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    outlines = stored(_outlines(sets), "set-outlines")
-    for level in range(1, MOST_LEVELS + 1):
-        pivots = members.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
-        seen = members.join(pivots.select("region", "a"), "region").withColumnRenamed("node", "b")
-        # Distances of nodes that don't link to the pivot are of use too, unless they hardly meet it.
-        often = F.col("count") >= F.when(F.least("a_n", "b_n") < LARGE_SET, 1).otherwise(PIVOT_REGIONS)
-        compared = _sized(seen.where("a != b"), outlines, percent).where(often)
-        measured = stored(_distances(compared, sets), "pivot-distances")
-        links = links.union(measured.where(link).select("a", "b"))
-        component = connected_components(links)
-        distance = measured.select("a", "b", (1 - F.col("shared") / F.col("united")).alias("distance"))
-        placed = seen.join(distance, ["a", "b"], "left").join(component, F.col("b") == F.col("node"), "left").select(
-            "region", F.col("b").alias("node"), "distance", F.coalesce("component", "b").alias("component"))
-        mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        members = _in_enough(stored(placed.join(mixed.select("region"), "region"), "open-regions"), outlines, percent)
-        # Members by region and component say how many pairs are left to compare.
-        counts = members.groupBy("region", "component").count().groupBy("region").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        total = counts.agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
-        if not total.n:
-            return links
-        if total.pairs <= PAIRS_PER_MEMBER * total.n or level == MOST_LEVELS:
-            break
-        members = _dealt_again(members, sets, percent, level)
-    a, b = (members.select("region", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "distance", "component"))) for s in "ab")
-    # Not every member was compared with the pivot.
-    near = F.coalesce(F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    rest = a.join(b, "region").where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")) & near)
-    rest = _likely(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), outlines, percent)
-    return links.union(_distances(rest, sets).where(link).select("a", "b"))
-
-
-def _dealt_again(members: DataFrame, sets: DataFrame, percent: int, salt: int) -> DataFrame:
-    """Each region split by the classes of another dealing; linked members still share one."""
-    @F.arrow_udf("array<bigint>")
-    def codes(shingles: pa.Array) -> pa.Array:
-        return pa.array([class_codes(np.frombuffer(s.as_py(), np.uint64), percent, salt).view(np.int64) for s in shingles],
-                        pa.list_(pa.int64()))
-
-    finer = members.select("region", "node").join(sets.select("node", codes("shingles").alias("codes")), "node")
-    return stored(finer.select(F.explode("codes").alias("code"), "region", "node").select(
-        F.xxhash64("region", "code").alias("region"), "node"), "finer-regions")
+def cells(bits: np.ndarray, reach: float, rows: np.ndarray) -> list[np.ndarray]:
+    """Groups of ``rows`` such that any two whose ``bits`` differ in at most ``reach`` places share one."""
+    if len(rows) <= CELL:
+        return [rows]
+    pivots = rows[np.linspace(0, len(rows) - 1, CELL_PIVOTS).astype(int)]
+    apart = np.stack([_apart(bits[rows], bits[p]) for p in pivots])
+    near = apart <= apart.min(axis=0) + 2 * reach
+    if (near.sum(axis=1) ** 2).sum() > len(rows) ** 2 / 2:
+        return [rows]
+    return [cell for own in near for cell in cells(bits, reach, rows[own])]
+
+
+def likely_links(bits: np.ndarray, n: np.ndarray, percent: int, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places whose outlines, all of one size, allow a link.
+
+    If not ``every`` pair is wanted, a member near a pivot is paired with that and other pivots alone.
+    """
+    differing = (100 - percent) / (100 + percent)
+    for left in cells(bits, 2 * n.max() * differing, np.arange(len(n))):
+        while len(left) > 1:
+            pivot, left = left[0], left[1:]
+            near = _apart(bits[left], bits[pivot]) <= (n[left] + n[pivot]) * differing + 1e-9
+            yield np.full(near.sum(), pivot), left[near]
+            if not every:
+                left = left[~near]
+
+
+def _candidates(members: DataFrame, outlines: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Distinct pairs ``a`` and ``b`` of different components that share a region and may link.
+
+    ``members`` has ``region``, ``node`` and ``component``.  A region with more
+    than `MOST_MEMBERS` is cut into parts, and every two parts meet in a task.
+    """
+    parts = members.groupBy("region").agg((F.count("*") / MOST_MEMBERS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts") + 1)
+    placed = members.join(parts, "region").select("region", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), "parts")).alias("other"))
+    placed = placed.join(outlines, "node").select(
+        F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
+        "node", "component", F.when(F.col("own") != F.col("other"), F.col("own")).alias("part"), "n", "bits")
+    placed = stored(placed, "region-outlines")
+    groups = (placed.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) // GROUP_BYTES + 1
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        place, node, component, n = (group[c].to_numpy() for c in ("place", "node", "component", "n"))
+        part, bits = group["part"].fill_null(-1).to_numpy(), group["bits"].to_pylist()
+        width = np.array([len(b) for b in bits])
+        out = [(np.zeros(0, np.int64),) * 2]
+        for own in np.split(np.arange(len(node)), np.flatnonzero(np.diff(place)) + 1):
+            if (component[own] == component[own[0]]).all():
+                continue
+            for size in np.unique(width[own]):
+                # Linked sets have outlines of one size, or one of the double size, which is folded.
+                rows = own[(width[own] == size) | (width[own] == 2 * size)]
+                halves = [np.frombuffer(bits[i], np.uint64).reshape(-1, size // 8) for i in rows]
+                folded = np.stack([np.bitwise_xor.reduce(h, axis=0) for h in halves])
+                for a, b in likely_links(folded, n[rows], percent, every):
+                    a, b = rows[a], rows[b]
+                    new = (component[a] != component[b]) & ((part[a] != part[b]) | (part[a] < 0))
+                    out.append((node[a[new]], node[b[new]]))
+        a, b = (np.concatenate(c) for c in zip(*out, strict=True))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    group = F.pmod("place", F.lit(groups)).alias("group")
+    return placed.select(group, *placed.columns).groupBy("group").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` for every node that links to another."""
+    outlines = sets.select("node", "n", "bits")
+    linked = F.col("shared") * 100 >= F.col("united") * percent
+    links = lambda pairs: stored(_distances(pairs, sets).where(linked).select("a", "b"), "links")
+    first = links(_candidates(members.withColumn("component", F.col("node")), outlines, percent, every=False))
+    component = connected_components(first)
+    placed = stored(members.join(component, "node", "left").select("region", "node", F.coalesce("component", "node").alias("component")), "placed-members")
+    several = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rest = links(_candidates(placed.join(several, "region", "left_semi"), outlines, percent, every=True))
+    return component if rest.isEmpty() else connected_components(first.union(rest))
+
+
+def _regions(shared: DataFrame) -> DataFrame:
+    """``region`` and ``node`` for the regions that several nodes share, once for equal members."""
+    alike = shared.groupBy("code").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"))
+    chosen = alike.groupBy("n", "a", "b").agg(F.min("code").alias("code"))
+    return shared.join(chosen.select("code"), "code", "left_semi").withColumnRenamed("code", "region")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -270,21 +239,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component is the smallest id reachable by links.  A text of fewer words is
     one shingle; without words, or NULL, it has none and links with nothing.
     A row with a NULL id links with nothing and has a NULL component.
+    ``percent`` is over 60.
     """
-    rows = stored(docs.select(F.col(doc_id).cast("bigint").alias("id"), _summaries(F.col(text), words, percent).alias("s"))
-                  .select("id", "s.*"), "shingle-summaries")
-    named = rows.where("id is not null and n > 0")
-    # Equal sets are one node, under the smallest id.
-    nodes = named.groupBy("digest").agg(F.min("id").alias("node"), F.first("codes").alias("codes"))
-    size = rows.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
-    shared = stored(shared_codes(nodes, size).withColumnRenamed("code", "region"), "shared-classes")
-    regions = stored(_in_enough(shared, named.select(F.col("id").alias("node"), "n"), percent), "regions")
-    wanted = regions.select("node").distinct()
-    sets = stored(docs.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text")).join(wanted, "node")
-                  .select("node", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")
-    component = connected_components(_links(regions, sets, percent))
-    by_set = named.groupBy("digest").agg(F.min("id").alias("node")).join(component, "node", "left").select(
-        F.col("digest").alias("its_digest"), F.coalesce("component", "node").alias("component"))
-    out = rows.join(by_set, (F.col("digest") == F.col("its_digest")) & (F.col("n") > 0), "left")
-    return out.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                      F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+    docs = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    rows = stored(docs.select("id", _summaries(F.col("text"), words, percent).alias("s")).select(
+        "id", "s.n", F.when(F.col("id").isNotNull() & (F.col("s.n") > 0), F.xxhash64("s.digest")).alias("node"), "s.codes"), "shingle-summaries")
+    # Equal sets are one node.
+    nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("codes").alias("codes")), "distinct-sets")
+    size = nodes.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
+    members = stored(_regions(stored(shared_codes(nodes, size), "shared-regions")), "regions")
+    wanted = nodes.select("id", "node").join(members, "node", "left_semi")
+    component = _components(members, stored(_sets(docs, wanted, words), "shingle-sets"), percent)
+    named = nodes.select("node", "id").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    ids = named.join(lowest, "component").select("node", "component_id")
+    return rows.join(ids, "node", "left").select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
