@@ -201,10 +201,11 @@ def _candidates(members: DataFrame, outlines: DataFrame, percent: int, every: bo
                 folded = np.stack([np.bitwise_xor.reduce(h, axis=0) for h in halves])
                 for a, b in likely_links(folded, n[rows], percent, every):
                     a, b = rows[a], rows[b]
-                    new = (component[a] != component[b]) & ((part[a] != part[b]) | (part[a] < 0))
+                    new = (component[a] != component[b]) & ((part[a] != part[b]) | (part[a] < 0)) & ((width[a] == size) | (width[b] == size))
                     out.append((node[a[new]], node[b[new]]))
-        a, b = (np.concatenate(c) for c in zip(*out, strict=True))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        # Near copies meet in many regions, most of them in this group.
+        pairs = np.unique(np.sort([np.concatenate(c) for c in zip(*out, strict=True)], axis=0), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
 
     group = F.pmod("place", F.lit(groups)).alias("group")
     return placed.select(group, *placed.columns).groupBy("group").applyInArrow(compare, "a bigint, b bigint").distinct()
