@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
-from basketry.schemas import VEHICLES
+from basketry.schemas import PURCHASES, SHOPPERS, VEHICLES
 from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_read, connector_write
-from basketry.sources.files import parquet_overwrite, parquet_write_new
+from basketry.sources.files import ingest_csv, parquet_overwrite, parquet_write_new
+from basketry.sources.keyed_store import keyed_store_scan
+from basketry.sources.keyed_writer import put_items, update_items
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
 from basketry.sources.versions import VersionedTable
 from basketry.sources.tables import Tables, read_table
@@ -167,23 +169,41 @@ def update_last_sale(spark: SparkSession, data_dir: str, output: str | None = No
     return table.write(updated)
 
 
+# -- external profile store ------------------------------------------------------
+
+def write_profiles_to_store(spark: SparkSession, data_dir: str, client_factory) -> None:
+    """Put every profile into a keyed store, then set each buyer's last purchase date there."""
+    t = Tables(spark, data_dir)
+    put_items(t.shoppers, client_factory, "customer_id")
+    update_items(purchases.last_purchase(t.purchases).where("customer_id is not null"), client_factory, "customer_id")
+
+
+def refresh_profile_store(spark: SparkSession, feed: str, client_factory, days: int = 180, as_of=None, segments: int = 8,
+                          quarantine: str | None = None) -> int:
+    """Bring favorite category and activity status up to date in the keyed store of profiles.
+
+    Transactions come as CSV files in ``feed``; malformed lines go to
+    ``quarantine``.  Only attributes that differ from the store's are sent, so a second run
+    sends nothing.  Returns the number of changed profiles.
+    """
+    out = _out(spark, None, "refresh_profile_store")
+    txns = ingest_csv(spark, feed, PURCHASES, f"{out}/accepted", quarantine or f"{out}/quarantine")
+    known = T.StructType([f for f in SHOPPERS.fields if f.name in ("customer_id", "inactive", "status", "favorite_category")])
+    current = keyed_store_scan(spark, client_factory, known, segments=segments, name="profile_store")
+    # The store changes while changes are sent, so they are settled first.
+    changes = cut_lineage(profiles.profile_changes(current, txns, days, as_of))
+    return update_items(changes, client_factory, "customer_id", names="changed")
+
+
 # -- connector exports ----------------------------------------------------------
 
-def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: str = "customer_tiers",
-                          existing: bool = True, **options) -> DataFrame:
-    """Save customer tiers to a keyed database table by customer_id.
+def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: str = "customer_tiers", **options) -> DataFrame:
+    """Save customer tiers to a database table keyed by customer_id, which the first run creates.
 
-    Earlier rows with other keys stay; rows with the same key are replaced.
-    ``existing=False`` creates the table and fails if there is one already.
-    The merged state is checkpointed to the shared folder before the table
-    it was read from is overwritten.
+    Rows with the same key are replaced, others stay.
     """
     t = Tables(spark, data_dir)
-    tiers = purchases.customer_tiers(t.purchases, t.shoppers)
-    if existing:
-        current = connector_read(spark, table, url, **options)
-        tiers = cut_lineage(keyed_put(current, tiers, "customer_id", assume_unique=True))
-    connector_write(tiers, table, url, mode="overwrite" if existing else "errorifexists", **options)
+    connector_write(purchases.customer_tiers(t.purchases, t.shoppers), table, url, mode="upsert", key="customer_id", **options)
     return connector_read(spark, table, url, **options)
 
 

@@ -49,6 +49,29 @@ def update_favorite_category(customers: DataFrame, favorites: DataFrame) -> Data
     return keyed_update(customers, changes, KEY, insert_missing=True, assume_unique=True)
 
 
+def profile_changes(current: DataFrame, purchases: DataFrame, days: int = 180, as_of=None) -> DataFrame:
+    """What to set on the profiles in ``current`` so that they follow the transaction feed.
+
+    One row for each buyer whose profile differs or is missing, with the new
+    values; ``changed`` names the attributes to set.  Every buyer gets the
+    ``favorite_category``.  Buyers not seen for over ``days`` days become ``inactive``,
+    others get ``status`` 'active'; without any date neither changes.
+    """
+    ref = resolve_as_of(as_of, purchases)
+    gone = inactive_flag("last_purchase_date", ref, days)
+    buyers = favorite_category(purchases).join(purchase_summary(purchases).select(KEY, gone.alias("gone")), KEY)
+    old = current.select(KEY, F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in ("favorite_category", "inactive", "status")])
+    differs = {
+        "favorite_category": F.col("known").isNull() | ~F.col("old_favorite_category").eqNullSafe(F.col("product_category")),
+        "inactive": F.col("gone") & ~F.col("old_inactive").eqNullSafe(True),
+        "status": ~F.col("gone") & ~F.col("old_status").eqNullSafe("active"),
+    }
+    changed = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in differs.items()]))
+    return buyers.join(old, KEY, "left").select(
+        KEY, F.col("product_category").alias("favorite_category"), F.lit(True).alias("inactive"),
+        F.lit("active").alias("status"), changed.alias("changed")).where(F.size("changed") > 0)
+
+
 def log_anomalies(log: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Put each anomaly into the keyed log under (customer_id, transaction_id).
 

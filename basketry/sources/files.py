@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 CORRUPT = "_raw_line"
@@ -27,67 +26,56 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.options(**options).csv(path)
 
 
-def parse_csv_marked(spark: SparkSession, path: str, schema: T.StructType,
-                     date_format: str = CSV_DATE_FORMAT,
-                     timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> DataFrame:
-    """Parse CSV against a declared schema; a malformed line keeps its raw
-    text in ``_raw_line`` (NULL for good lines)."""
-    with_raw = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = (spark.read
-              .option("header", True)
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("enforceSchema", False)  # refuse files whose header names other columns
-              .option("nullValue", "")
-              .option("emptyValue", "")
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("dateFormat", date_format)
-              .option("timestampFormat", timestamp_format)
-              .schema(with_raw)
-              .csv(path))
-    # Every column is projected, so no field escapes parsing (and checking)
-    # by column pruning.
-    return parsed.select(*[F.col(f.name) for f in with_raw.fields])
-
-
-def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, quarantined)`` from a parse of ``parse_csv_marked``.
-
-    The quarantined rows carry the raw line and a reason: a wrong field
-    count (commas outside double quotes separate fields) or a value that
-    does not parse as its column's type.
-    """
-    accepted = marked.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    n_fields = len(marked.columns) - 1
-    found = F.size(F.split(F.col(CORRUPT), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
-    quarantined = marked.where(F.col(CORRUPT).isNotNull()).select(
-        F.col(CORRUPT).alias("raw_line"),
-        F.when(found != n_fields,
-               F.format_string(f"expected {n_fields} fields, found %d", found))
-         .otherwise(F.lit("a value does not parse as its column type")).alias("reason"))
-    return accepted, quarantined
+def _header_lines(spark: SparkSession, path: str, header: str) -> None:
+    """Fail if a file lacks the line that names the declared columns in order."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), (F.rtrim("value") == header).alias("found"))
+    wrong = lines.groupBy("file").agg(F.max("found").alias("found")).where(~F.col("found")).first()
+    if wrong is not None:
+        raise ValueError(f"{wrong.file} has no header {header}")
 
 
 class QuarantineSplit(NamedTuple):
     accepted: DataFrame
     quarantined: DataFrame
-    parsed: DataFrame   # the persisted parse behind both; unpersist when done
 
 
 def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
-                             **formats) -> QuarantineSplit:
-    """Parse CSV against a declared schema and split good lines from bad.
-
-    A line is malformed when its field count differs from the schema or a
-    non-empty field does not parse as its column's type (including a
-    decimal that does not fit).  The parse is persisted: Spark answers
-    queries on the raw-line column only from a stored parse, and both
-    outputs then come from one read of the files.
+                             date_format: str = CSV_DATE_FORMAT,
+                             timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> QuarantineSplit:
+    """Parse CSV lines against a declared schema and split good ones from bad.
+
+    Every file has a header with the schema's column names.  Each other line is either
+    accepted or quarantined with its raw text and a reason: it is blank, its
+    number of fields differs from the schema, or a non-empty field doesn't parse as its
+    column's type.  A decimal with more digits than its type holds is bad too, not rounded.
     """
-    parsed = parse_csv_marked(spark, path, schema, **formats).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted, quarantined = split_marked(parsed)
-    return QuarantineSplit(accepted, quarantined, parsed)
+    header = ",".join(schema.names)
+    _header_lines(spark, path, header)
+    decimals = [f for f in schema.fields if isinstance(f.dataType, T.DecimalType)]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f in decimals else f.dataType) for f in schema.fields])
+    fields = F.from_csv("value", F.lit(as_text.add(CORRUPT, T.StringType()).toDDL()), {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "nullValue": "", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "dateFormat": date_format, "timestampFormat": timestamp_format})
+    lines = spark.read.text(path).where(F.rtrim("value") != header).select("value", fields.alias("row"))
+
+    def exact(f: T.StructField) -> F.Column:
+        text = F.col("row").getField(f.name)
+        typed, wide = text.try_cast(f.dataType), text.try_cast(T.DecimalType(38, 38 - f.dataType.precision + f.dataType.scale))
+        return text.isNull() | F.coalesce(typed == wide, F.lit(False))
+
+    # Commas outside double quotes separate fields.
+    found = F.size(F.split("value", ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
+    typed = F.col(f"row.{CORRUPT}").isNull()
+    for f in decimals:
+        typed &= exact(f)
+    reason = (F.when(F.trim("value") == "", "blank line")
+              .when(found != len(schema), F.format_string(f"expected {len(schema)} fields, found %d", found))
+              .when(~typed, "a value does not parse as its column type"))
+    marked = lines.withColumn("reason", reason)
+    return QuarantineSplit(
+        marked.where("reason is null").select(*[F.col("row").getField(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]),
+        marked.where("reason is not null").select(F.col("value").alias("raw_line"), "reason"))
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, output: str,
@@ -96,11 +84,8 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, output: str
     ``output`` and malformed lines to ``quarantine``; return the accepted rows
     as written."""
     split = read_csv_with_quarantine(spark, path, schema, **formats)
-    try:
-        split.accepted.write.mode("overwrite").parquet(output)
-        split.quarantined.write.mode("overwrite").parquet(quarantine)
-    finally:
-        split.parsed.unpersist()
+    split.accepted.write.mode("overwrite").parquet(output)
+    split.quarantined.write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(schema).parquet(output)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from basketry.schemas import PURCHASES, SHOPPERS, STAFF
-from basketry.sources.connectors import connector_bounds, connector_read, connector_write
+from basketry.sources.connectors import apply_staged, connector_bounds, connector_read, connector_write, stage_rows
 from basketry.sources.files import (items_to_table, parquet_overwrite, parquet_write_new,
                                     read_csv_with_quarantine)
 from basketry.sources.keyed_store import keyed_store_scan
@@ -19,7 +19,7 @@ from tests.conftest import rows_of
 
 HEADER = ("transaction_id,customer_id,transaction_date,total_price,product_category,"
           "payment_method,store_code,channel,ingested_at")
-# Made-up feed lines; the last four are deliberately malformed.
+# Made-up feed lines; those in BAD are deliberately malformed.
 GOOD = [
     "1,10,2024-01-02,12.50, Toys ,card,ST-1,web,2024-01-03T10:00:00.123456Z",
     "2,,2024-01-02,,,cash,ST-2,store,2024-01-03T10:00:00+02:00",
@@ -31,6 +31,9 @@ BAD = [
     "5x,12,2024-01-02,1.00,Toys,card,ST-1,web,2024-01-03T10:00:00Z",
     "6,12,2024-01-02,99999999999999999999.99,Toys,card,ST-1,web,2024-01-03T10:00:00Z",
     "7,12,2024-13-45,1.00,Toys,card,ST-1,web,2024-01-03T10:00:00Z",
+    "8,12,2024-01-02,1.005,Toys,card,ST-1,web,2024-01-03T10:00:00Z",
+    "",
+    "  ",
 ]
 
 
@@ -38,7 +41,7 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     path = os.path.join(scratch, "feed.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join([HEADER] + GOOD + BAD) + "\n")
-    accepted, quarantined, parsed = read_csv_with_quarantine(spark, path, PURCHASES)
+    accepted, quarantined = read_csv_with_quarantine(spark, path, PURCHASES)
     rows = accepted.collect()
     bad = quarantined.collect()
     assert len(rows) == len(GOOD) and len(bad) == len(BAD)
@@ -46,6 +49,7 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     reasons = {r.raw_line: r.reason for r in bad}
     assert reasons[BAD[0]] == "expected 9 fields, found 8"
     assert reasons[BAD[1]] == "a value does not parse as its column type"
+    assert reasons[""] == reasons["  "] == "blank line"
     first = [r for r in rows if r.transaction_id == 1][0]
     assert first.product_category == " Toys " and first.total_price == Decimal("12.50")
     assert first.ingested_at.replace(tzinfo=None) == dt.datetime(2024, 1, 3, 10, 0, 0, 123456) or \
@@ -54,7 +58,15 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     assert second.customer_id is None and second.total_price is None and second.product_category is None
     third = [r for r in rows if r.transaction_id == 3][0]
     assert third.product_category == "Books, used" and third.transaction_date is None
-    parsed.unpersist()
+
+
+def test_csv_files_need_their_header(spark, scratch):
+    for name, header in (("a", HEADER), ("b", HEADER.replace("customer_id,transaction_date", "transaction_date,customer_id"))):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header, GOOD[0]]) + "\n")
+    assert read_csv_with_quarantine(spark, os.path.join(scratch, "a.csv"), PURCHASES).accepted.count() == 1
+    with pytest.raises(ValueError, match="b.csv has no header"):
+        read_csv_with_quarantine(spark, scratch, PURCHASES)
 
 
 def test_items_union_and_empty_input(spark, scratch):
@@ -130,6 +142,35 @@ def test_jdbc_round_trip_and_slices(spark):
     assert connector_read(spark, "staff", url, **DRIVER).count() == len(rows)
 
 
+def test_rows_of_a_repeated_task_arrive_once(spark):
+    url = _derby()
+    df = spark.createDataFrame([(i, "same") for i in range(40)] + [(1, "same")], "k int, v string").repartition(3).checkpoint()
+    connector_write(df.limit(0), "t", url, **DRIVER)
+    for _ in range(2):
+        stage_rows(df, "s", url, **DRIVER)
+    apply_staged(spark, df.columns, "s", "t", url, "append", [], **DRIVER)
+    assert rows_of(connector_read(spark, "t", url, **DRIVER)) == rows_of(df)
+
+
+def test_failed_write_keeps_the_table(spark):
+    url = _derby()
+    old = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    connector_write(old, "t", url, **DRIVER)
+    for mode, key in (("overwrite", None), ("append", None), ("upsert", "k")):
+        with pytest.raises(Exception):
+            connector_write(spark.createDataFrame([(1, 5, 5)], "k int, v int, more int"), "t", url, mode=mode, key=key, **DRIVER)
+        assert rows_of(connector_read(spark, "t", url, **DRIVER)) == rows_of(old)
+    with pytest.raises(Exception):
+        connector_write(old, "t", url, mode="errorifexists", **DRIVER)
+
+
+def test_upsert_replaces_rows_by_key(spark):
+    url = _derby()
+    for rows in ([(1, 10), (2, 20)], [(2, 21), (3, None)], [(2, 21), (3, None)]):
+        connector_write(spark.createDataFrame(rows, "k int, v int"), "t", url, mode="upsert", key="k", **DRIVER)
+    assert sorted(tuple(r) for r in connector_read(spark, "t", url, **DRIVER).collect()) == [(1, 10), (2, 21), (3, None)]
+
+
 def test_parquet_modes(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id int, v string")
     new = os.path.join(scratch, "new")
