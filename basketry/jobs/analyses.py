@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.operators.user_code import map_reduce, split_words
-from basketry.plans import categories, models, orders, profiles, purchases, receipts, staff
+from basketry.plans import baskets, categories, history, models, orders, profiles, purchases, receipts, staff
 from basketry.sources.tables import Tables
 
 
@@ -219,6 +219,39 @@ def customer_profile_snapshot(spark: SparkSession, data_dir: str, as_of=None) ->
     return profiles.customer_profile_snapshot(t.shoppers, t.purchases, t.receipts, as_of=as_of)
 
 
+# -- orders as a whole, and what was true when -----------------------------------
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    return baskets.products_bought_together(Tables(spark, data_dir).order_lines, min_orders)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return baskets.product_recommendations(t.order_lines, t.shoppers, k, as_of=as_of)
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return baskets.order_reconciliation(t.purchases, t.order_lines)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_restatement(Tables(spark, data_dir).purchases)
+
+
+def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.tier_history(t.purchases, t.shoppers)
+
+
+def repeat_purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.repeat_purchase_latency(Tables(spark, data_dir).purchases)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, min_share=0.02) -> DataFrame:
+    return categories.purchase_sequences(Tables(spark, data_dir).purchases, min_share)
+
+
 # -- keyed writes (new table state, returned) -----------------------------------
 
 def keyed_put_sales(spark: SparkSession, data_dir: str) -> DataFrame:

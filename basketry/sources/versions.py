@@ -14,11 +14,12 @@ class VersionedTable:
 
     A new version is written beside the current one, and a row in the log of
     versions then makes it current.  A run that fails before that leaves the
-    table as it was.  One writer at a time.
+    table as it was.  One writer at a time.  With ``keep``, a new version takes the
+    folder of the one so many versions before, instead of a folder of its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
 
     def _latest(self):
         try:
@@ -36,8 +37,10 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> DataFrame:
         """Make ``df``, which may be derived from the current version, the new one."""
-        last, folder = self._latest(), f"version-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}")
-        row = self.spark.createDataFrame([(last.number + 1 if last else 1, folder)], "number bigint, folder string")
+        last = self._latest()
+        number = last.number + 1 if last else 1
+        folder = f"version-{number % self.keep if self.keep else uuid.uuid4().hex}"
+        df.write.mode("overwrite" if self.keep else "errorifexists").parquet(f"{self.root}/{folder}")
+        row = self.spark.createDataFrame([(number, folder)], "number bigint, folder string")
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
         return self.spark.read.parquet(f"{self.root}/{folder}")

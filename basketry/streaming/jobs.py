@@ -7,15 +7,12 @@ offsets, the operator state and the sink commits are all recorded there.
 
 from __future__ import annotations
 
-from fractions import Fraction
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from basketry.functions.dates import as_date, utc_date, utc_month, utc_year
+from basketry.functions.dates import as_date, epoch_seconds, utc_date, utc_month, utc_year
+from basketry.functions.money import decimal_lit, money_mean
 from basketry.schemas import PURCHASES, RECEIPTS
+from basketry.sources.keyed_writer import update_items
 from basketry.streaming.sink import KeyedEpochTable, start_query
 
 FIVE_MINUTES = "5 minutes"
@@ -59,10 +56,26 @@ def inactivity_from_totals(totals: DataFrame, days: int = 180, as_of=None) -> Da
 
 def start_purchase_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                           trigger: str | None = FIVE_MINUTES, fmt: str = "parquet",
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None, profile_store=None):
+    """Keep the totals in the keyed table at ``sink_dir`` current.
+
+    With ``profile_store``, the client factory of a keyed store, every trigger also sets
+    the totals of the buyers it touched on their profiles there.
+    """
     stream = _read_stream(spark, source_dir, PURCHASES, fmt, max_files_per_trigger)
     sink = KeyedEpochTable(sink_dir, "customer_id")
-    writer = purchase_totals(stream).writeStream.outputMode("update").foreachBatch(sink.upsert)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if profile_store is None:
+            return sink.upsert(batch, batch_id)
+        batch = batch.persist()
+        try:
+            sink.upsert(batch, batch_id)
+            update_items(batch, profile_store, "customer_id")
+        finally:
+            batch.unpersist()
+
+    writer = purchase_totals(stream).writeStream.outputMode("update").foreachBatch(upsert)
     return start_query(writer, checkpoint, trigger)
 
 
@@ -144,60 +157,64 @@ ANOMALY_FLAGS = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
-_RUNNING_STATE = T.StructType([T.StructField("n", T.LongType()),
-                               T.StructField("cents", T.LongType())])
+def running_anomalies(sales: DataFrame, before: DataFrame | None = None, multiplier=1.5) -> tuple[DataFrame, DataFrame]:
+    """Sales above ``multiplier`` times their buyer's running mean, and every buyer's new totals.
 
+    The mean covers the buyer's sales up to and including this one in arrival
+    order (arrived_at, transaction_id, purchase_amount), from the totals in ``before``
+    on: ``customer_id``, number ``n`` and sum ``total``.  Sums run within a buyer's hour of
+    arrivals; what came before that hour is added from sums of whole hours.  A
+    buyer with a large share of the sales is so spread over many tasks.
+    """
+    hour = F.floor(epoch_seconds("arrived_at") / 3600)
+    rows = sales.where("customer_id is not null and purchase_amount is not null").select(
+        "transaction_id", "customer_id", "purchase_amount", "arrived_at", hour.alias("hour"))
+    order = Window.partitionBy("customer_id", "hour").orderBy("arrived_at", "transaction_id", "purchase_amount")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("n", F.count("*").over(so_far)).withColumn("total", F.sum("purchase_amount").over(so_far))
+    hours = rows.groupBy("customer_id", "hour").agg(F.count("*").alias("n"), F.sum("purchase_amount").alias("total"))
+    if before is None:
+        before = hours.select("customer_id", "n", "total").limit(0)
+    before = before.select("customer_id", F.col("n").alias("old_n"), F.col("total").alias("old_total"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.join(before, "customer_id", "left").select(
+        "customer_id", "hour",
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.coalesce("old_n", F.lit(0))).alias("earlier_n"),
+        (F.coalesce(F.sum("total").over(earlier), zero) + F.coalesce("old_total", zero)).cast("decimal(28,2)").alias("earlier_total"))
+    n, total = F.col("n") + F.col("earlier_n"), (F.col("total") + F.col("earlier_total")).cast("decimal(28,2)")
+    flags = rows.join(carried, ["customer_id", "hour"]).where(F.col("purchase_amount") * n > decimal_lit(multiplier) * total)
+    totals = hours.groupBy("customer_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).join(before, "customer_id", "left")
+    return (flags.select("transaction_id", "customer_id", "purchase_amount", money_mean(total, n).alias("running_avg"), "arrived_at"),
+            totals.select("customer_id", (F.col("n") + F.coalesce("old_n", F.lit(0))).alias("n"),
+                          (F.col("total") + F.coalesce("old_total", zero)).cast("decimal(28,2)").alias("total")))
+
+
+class _RunningAnomalies:
+    """foreachBatch sink: flags in one folder for each trigger, and the buyers' totals for the next one.
+
+    A replayed trigger starts from the totals before it and replaces its own output.
+    """
 
-_FLAG_INPUT = T.StructType([
-    T.StructField("transaction_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("running_avg", T.DoubleType()),
-    T.StructField("arrived_at", T.TimestampType()),
-])
+    def __init__(self, output_dir: str, checkpoint: str, multiplier):
+        self.output_dir, self.checkpoint, self.multiplier = output_dir.rstrip("/"), checkpoint.rstrip("/"), multiplier
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        totals = KeyedEpochTable(f"{self.checkpoint}/buyer-totals", "customer_id", one_stream=True)
+        flags, new = running_anomalies(batch, totals.current(batch.sparkSession, before=int(batch_id)), self.multiplier)
+        flags.write.mode("overwrite").parquet(f"{self.output_dir}/epoch={int(batch_id)}")
+        totals.upsert(new, batch_id)
 
-def running_anomalies(stream: DataFrame, multiplier=1.5) -> DataFrame:
-    """Flag each sale above ``multiplier`` times its buyer's running mean.
 
-    The mean covers the buyer's sales up to and including this one in arrival
-    order (arrived_at, transaction_id, purchase_amount); later sales never
-    revise an earlier flag.  Per buyer the state is a count and a sum in
-    cents, and the test ``cents * n > multiplier * sum`` is exact integer
-    arithmetic.  Amounts cross into Python as integer cents, and each
-    buyer's rows of one trigger are handled with vectorised numpy.
-    """
-    ratio = Fraction(str(multiplier))
-    num, den = ratio.numerator, ratio.denominator
-    considered = (stream.where(F.col("customer_id").isNotNull() & F.col("purchase_amount").isNotNull())
-                  .select("transaction_id", "customer_id",
-                          (F.col("purchase_amount") * 100).cast("long").alias("cents"), "arrived_at"))
-
-    def flag(key, batches, state):
-        parts = list(batches)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(["arrived_at", "transaction_id", "cents"], kind="mergesort")
-        n0, s0 = state.get if state.exists else (0, 0)
-        cents = pdf["cents"].to_numpy(dtype=np.int64)
-        counts = n0 + np.arange(1, len(cents) + 1, dtype=np.int64)
-        totals = s0 + np.cumsum(cents)
-        keep = cents.astype(object) * counts.astype(object) * den > totals.astype(object) * num
-        state.update((int(counts[-1]), int(totals[-1])))
-        out = pdf.assign(running_avg=totals / 100.0 / counts)[keep.astype(bool)]
-        yield out[[f.name for f in _FLAG_INPUT.fields]]
-
-    flagged = considered.groupBy("customer_id").applyInPandasWithState(
-        flag, _FLAG_INPUT, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-    return flagged.select("transaction_id", "customer_id",
-                          (F.col("cents") / 100).cast("decimal(18,2)").alias("purchase_amount"),
-                          "running_avg", "arrived_at")
+def read_running_anomalies(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The flagged sales of all triggers together."""
+    return spark.read.schema(ANOMALY_FLAGS).parquet(output_dir).select(*ANOMALY_FLAGS.names)
 
 
 def start_running_anomalies(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
                             trigger: str | None = None, fmt: str = "parquet",
                             max_files_per_trigger: int | None = None, multiplier=1.5):
+    """Flag sales as they arrive.  The buyers' totals lie in the checkpoint; a new one needs a new ``output_dir``."""
     stream = _read_stream(spark, source_dir, RECEIPTS, fmt, max_files_per_trigger)
-    writer = (running_anomalies(stream, multiplier).writeStream.outputMode("append")
-              .format("parquet").option("path", output_dir))
+    writer = stream.writeStream.foreachBatch(_RunningAnomalies(output_dir, checkpoint, multiplier))
     return start_query(writer, checkpoint, trigger)

@@ -44,6 +44,12 @@ CASES = [
     (analyses.category_repeat_buyers, "category_repeat_buyers"),
     (analyses.high_value_spend_by_customer, "high_value_spend_by_customer"),
     (analyses.churn_rate_by_signup_month, "churn_rate_by_signup_month"),
+    (analyses.products_bought_together, "products_bought_together"),
+    (analyses.order_reconciliation, "order_reconciliation"),
+    (analyses.revenue_restatement, "revenue_restatement"),
+    (analyses.tier_history, "tier_history"),
+    (analyses.repeat_purchase_latency, "repeat_purchase_latency"),
+    (analyses.purchase_sequences, "purchase_sequences"),
     (analyses.line_note_word_count, "line_note_word_count"),
     (analyses.keyed_put_sales, "anomaly_log_after_sale_puts"),
     (analyses.keyed_update_last_sale, "profiles_with_last_sale"),

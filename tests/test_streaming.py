@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import Window, functions as F
 
 from basketry.schemas import PURCHASES, RECEIPTS
 from basketry.streaming import jobs
-from basketry.streaming.sink import KeyedEpochTable
+from basketry.streaming.sink import SLOTS, KeyedEpochTable
 
 from tests.conftest import norm, rows_of
 
@@ -108,7 +109,7 @@ def test_running_anomalies_match_window(spark, scratch):
         return jobs.start_running_anomalies(spark, inbox, out, ckpt, trigger=None, max_files_per_trigger=1)
 
     _run_two_legs(spark, rows, RECEIPTS, scratch, start)
-    got = spark.read.schema(jobs.ANOMALY_FLAGS).parquet(out)
+    got = jobs.read_running_anomalies(spark, out)
     df = spark.createDataFrame(rows, RECEIPTS).where("customer_id is not null and purchase_amount is not null")
     w = (Window.partitionBy("customer_id").orderBy("arrived_at", "transaction_id", "purchase_amount")
          .rowsBetween(Window.unboundedPreceding, 0))
@@ -119,13 +120,45 @@ def test_running_anomalies_match_window(spark, scratch):
     assert rows_of(got) == rows_of(ref)
 
 
-def test_epoch_table_keeps_newest_row_and_replays_in_place(spark, scratch):
-    table = KeyedEpochTable(os.path.join(scratch, "kv"), ["k"])
-    table.upsert(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
-    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 1)
-    # A replayed batch writes the same epoch folder again instead of adding rows.
-    table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 1)
-    want = [(1, 10), (2, 21), (3, 30)]
-    assert sorted(tuple(r) for r in table.current(spark).collect()) == want
-    compacted = table.compact(spark, os.path.join(scratch, "snapshot"))
-    assert sorted(tuple(r) for r in compacted.collect()) == want
+def test_replayed_trigger_flags_the_same_sales(spark, scratch):
+    """A trigger that runs again, with other totals already written by its first attempt, gives the same flags."""
+    df = spark.createDataFrame(_receipts(), RECEIPTS)
+    sink = jobs._RunningAnomalies(os.path.join(scratch, "flags"), os.path.join(scratch, "ckpt"), 1.5)
+    first, second = df.where("transaction_id < 1300"), df.where("transaction_id >= 1300")
+    for batch_id in range(SLOTS + 2):
+        sink(first if batch_id == 0 else second if batch_id == SLOTS else df.limit(0), batch_id)
+        if batch_id in (0, SLOTS):
+            once = rows_of(jobs.read_running_anomalies(spark, sink.output_dir))
+            sink(first if batch_id == 0 else second, batch_id)
+            assert rows_of(jobs.read_running_anomalies(spark, sink.output_dir)) == once
+    totals = KeyedEpochTable(f"{sink.checkpoint}/buyer-totals", "customer_id").current(spark)
+    assert rows_of(totals) == rows_of(df.where("customer_id is not null and purchase_amount is not null").groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.sum("purchase_amount").alias("total")))
+
+
+def test_hot_buyer_is_spread_over_tasks(spark):
+    """Made-up sales, 40 % of them by one buyer: no step takes all of that buyer's rows together."""
+    df = spark.range(4000).selectExpr("id AS transaction_id", "if(id % 5 < 2, 1, id) AS customer_id", "cast(id % 90 AS decimal(18,2)) AS purchase_amount",
+                                      "timestamp_seconds(id * 600) AS arrived_at")
+    flags, _ = jobs.running_anomalies(df)
+    plan = flags._jdf.queryExecution().optimizedPlan().toString()
+    # Windows over sales are by buyer and hour; the one by buyer alone is over sums of hours.
+    specs = [line.split("windowspecdefinition(")[1] for line in plan.splitlines() if "windowspecdefinition(" in line]
+    by_sale = [spec for spec in specs if "arrived_at" in spec]
+    assert by_sale and all(re.match(r"customer_id#\d+L, hour#\d+L, arrived_at", spec) for spec in by_sale)
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_table_keeps_newest_rows_and_reads_few_batches(spark, scratch):
+    table, rows = KeyedEpochTable(os.path.join(scratch, "kv"), ["k"]), lambda *r: spark.createDataFrame(r, "k int, v int")
+    assert table.current(spark) is None
+    for batch_id in range(2 * SLOTS + 3):
+        for _ in range(1 + (batch_id % 7 == 0)):  # some are replayed
+            table.upsert(rows((1, batch_id), (batch_id + 10, 0)), batch_id)
+    want = {1: 2 * SLOTS + 2} | {i + 10: 0 for i in range(2 * SLOTS + 3)}
+    assert {r.k: r.v for r in table.current(spark).collect()} == want
+    assert len(os.listdir(os.path.join(scratch, "kv", "batches"))) == SLOTS
+    # After a reset of the checkpoint, numbers start again and the new values count.
+    table.upsert(rows((1, -1)), 0)
+    table.upsert(rows((12, -1)), 1)
+    assert {r.k: r.v for r in table.current(spark).collect()} == want | {1: -1, 12: -1}
