@@ -75,6 +75,8 @@ def slice_stats(part: tb.Slice, insults: np.ndarray) -> np.ndarray:
     """An array with a row for each of `FIELDS` and a column for each text."""
     data, offsets = part
     n_texts = len(offsets) - 1
+    if not len(data):
+        return np.zeros((len(FIELDS), n_texts), np.int64)
     found = tb.words(part)
     prefix = tb.prefix_codes(data)
     codes = tb.span_codes(prefix, found.starts, found.ends)

@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketry.llm.text_stats import INSULTS, text_stats
+from basketry.llm.text_stats import FIELDS, INSULTS, text_stats
 from tests.llm.common import WORD, docs_of, empty
 
 TEXTS = ["", None, " ", "a", "\n\n", "a\na\n", "x x x x x x x x", "a\n\n a\n a", "\x0b\x1c é\x85 e", "a b c d e a b c d e",
@@ -23,3 +23,8 @@ def test_equals_counting_by_hand(spark):
     assert [tuple(r.s)[:5] for r in out] == [*map(by_hand, TEXTS * 3)]
     assert out[12].s.n_insults == 2 and len(INSULTS) == 10
     assert empty(spark).select(text_stats(F.col("text"))).count() == 0
+
+
+def test_batch_without_any_text(spark):
+    df = spark.createDataFrame([(None,), ("",)], "text string").coalesce(1)
+    assert [tuple(r.s) for r in df.select(text_stats("text").alias("s")).collect()] == [(0,) * len(FIELDS)] * 2
