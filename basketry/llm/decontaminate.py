@@ -45,6 +45,7 @@ class Passages(NamedTuple):
     owners: np.ndarray
     places: np.ndarray
     seen: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, texts: list[str], edit_share: float = EDIT_SHARE) -> Passages:
@@ -60,7 +61,12 @@ class Passages(NamedTuple):
         distinct, first = np.unique(codes[order], return_index=True)
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[distinct >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(folded, edits, sizes + 1 - Q - Q * edits, distinct, np.r_[first, len(codes)], owners[order], places[order], seen)
+        short = {}
+        for size in set(sizes[(sizes > 0) & (sizes < Q)].tolist()):
+            own = np.flatnonzero(sizes == size)
+            grams = np.concatenate([tb.gram_codes(folded[i], size) for i in own])
+            short[size] = np.sort(grams), own[np.argsort(grams)]
+        return cls(folded, edits, sizes + 1 - Q - Q * edits, distinct, np.r_[first, len(codes)], owners[order], places[order], seen, short)
 
 
 def _candidates(part: tb.Slice, data: np.ndarray, known: Passages) -> np.ndarray:
@@ -87,12 +93,31 @@ def _candidates(part: tb.Slice, data: np.ndarray, known: Passages) -> np.ndarray
     return rows[starts][shared >= known.bounds[rows[starts, 1]]]
 
 
-def align(texts: np.ndarray, passages: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _short_matches(part: tb.Slice, data: np.ndarray, known: Passages) -> np.ndarray:
+    """Rows of text, passage, start, end and 0 edits for the passages too short for a q-gram."""
+    out = [np.zeros((0, 5), np.int64)]
+    for size, (codes, owners) in known.short.items():
+        grams = tb.gram_codes(data, size)
+        low, high = (np.searchsorted(codes, grams, side) for side in ("left", "right"))
+        at = np.flatnonzero(high > low)
+        text = np.searchsorted(part.offsets, at, "right") - 1
+        inside = at + size <= part.offsets[text + 1]
+        at, text = at[inside], text[inside]
+        # Equal passages of several items stand side by side.
+        for more in range(int((high - low)[at].max(initial=0))):
+            here = (high - low)[at] > more
+            start = (at - part.offsets[text])[here]
+            out.append(np.stack([text[here], owners[low[at[here]] + more], start, start + size, np.zeros_like(start)], axis=1))
+    return np.concatenate(out)
+
+
+def align(texts: np.ndarray, passages: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fewest edits that turn part of each text into its passage, with the part's start and end.
 
     Row i of ``texts`` has the bytes that diagonals 0 to D - 1 can reach; a
     passage of ``sizes[i]`` bytes may start and end on any of them.  All pairs
-    advance together, one passage byte at a time.
+    advance together, one passage byte at a time, and stop once all need more
+    than ``most`` edits.
     """
     width = texts.shape[1] - passages.shape[1]
     step = 1 << 32  # costs in the high half, the diagonal of the start in the low half
@@ -106,6 +131,9 @@ def align(texts: np.ndarray, passages: np.ndarray, sizes: np.ndarray) -> tuple[n
             cost[j], starts[j], ends[j] = row[j, d] // step, row[j, d] % step, d + i
         if i == passages.shape[1]:
             break
+        if i % 64 == 63 and (row.min(axis=1)[sizes > i] // step > most).all():
+            cost[sizes > i] = most + 1  # no edits can come off again
+            break
         following = row + step * (texts[:, i:i + width] != passages[:, i:i + 1])
         following[:, :-1] = np.minimum(following[:, :-1], row[:, 1:] + step)
         row = np.minimum.accumulate(following - insertions, axis=1) + insertions
@@ -128,7 +156,7 @@ def _verified(part: tb.Slice, data: np.ndarray, found: np.ndarray, known: Passag
         at = (part.offsets[text] + origin)[:, None] + np.arange(width + sizes.max())
         inside = (at >= part.offsets[text][:, None]) & (at < part.offsets[text + 1][:, None])
         reach = np.where(inside, data[np.clip(at, 0, len(data) - 1)], _OUTSIDE)
-        cost, start, end = align(reach, patterns, sizes)
+        cost, start, end = align(reach, patterns, sizes, int(edits.max()))
         size = part.offsets[text + 1] - part.offsets[text]
         spans = np.stack([text, passage, np.clip(origin + start, 0, size), np.clip(origin + end, 0, size), cost], axis=1)
         out.append(spans[cost <= edits])
@@ -149,9 +177,8 @@ def passages_in(text: Column, known: Passages) -> Column:
             first = len(out)
             out += [[] for _ in range(len(part.offsets) - 1)]
             found = _candidates(part, data, known) if len(known.codes) else np.zeros((0, 3))
-            if not len(found):
-                continue
-            for text, passage, start, end, edits in _verified(part, data, found, known).tolist():
+            rows = np.concatenate([_short_matches(part, data, known), *([_verified(part, data, found, known)] if len(found) else [])])
+            for text, passage, start, end, edits in rows.tolist():
                 begin = part.offsets[text]
                 chars = lambda a, b: int(np.count_nonzero(_IS_LEAD[part.data[begin + a:begin + b]]))
                 out[first + text].append({"passage": passage, "start": chars(0, start), "length": chars(start, end), "edits": edits})
@@ -181,8 +208,8 @@ def find_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id",
 
     Letters A-Z match in either case, and white space matches white space.
     Up to `EDIT_SHARE` of a passage's bytes may be inserted, deleted or
-    replaced; passages under 20 bytes must occur as they are, and those under
-    `Q` bytes, like NULL ones, are never found.  Repeated rows of ``docs`` give
+    replaced; passages under 20 bytes must occur as they are.  Empty and NULL
+    ones are never found.  Repeated rows of ``docs`` give
     repeated rows.  Passages are a query set: they are searched for in blocks
     of bounded size, each against all documents.
     """
@@ -203,7 +230,10 @@ def find_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, passages: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold none of the passages; see `find_passages`."""
-    for block in _blocks(passages, item_id, item_text):
+    """The rows of ``docs`` that hold none of the passages; see `find_passages`.
+
+    Passages under `Q` bytes stand in many texts by chance and don't count here.
+    """
+    for block in _blocks(passages.where(F.octet_length(item_text) >= Q), item_id, item_text):
         docs = docs.where(F.size(passages_in(F.col(text), Passages.of([row.text for row in block]))) == 0)
     return docs

@@ -29,21 +29,33 @@ def edited(text, edits, seed):
 
 def test_finds_what_exhaustive_alignment_finds(spark):
     texts = [f"before {edited(ITEM, k, seed)} after " * (1 + seed % 2) for k in range(0, 14) for seed in range(4)]
-    texts += [None, "", ITEM, ITEM.upper().replace(" ", "\n"), "é" * 50 + ITEM, ITEM[:50], SHORT, "tiny but exact tex", "pad " * 40_000 + ITEM]
-    items = spark.createDataFrame([(7, ITEM), (8, SHORT), (9, None), (10, "a b"), (7, ITEM)], "item_id int, text string")
+    texts += ["a #b# and a # #B#", "#b", "#", None, "", ITEM, ITEM.upper().replace(" ", "\n"), "é" * 50 + ITEM, ITEM[:50], SHORT, "tiny but exact tex", "pad " * 40_000 + ITEM]
+    items = spark.createDataFrame([(7, ITEM), (8, SHORT), (9, None), (10, "#B#"), (11, "#b#"), (12, ""), (7, ITEM)], "item_id int, text string")
     docs = docs_of(spark, texts)
     rows = find_passages(docs, items).collect()
     fold = lambda t: "".join(" " if c.isspace() else c.lower() for c in t)
     budget = min(int(EDIT_SHARE * len(ITEM)), (len(ITEM) - Q) // Q)
     wanted = {(i + 1, 7) for i, t in enumerate(texts[:-1]) if t and fewest_edits(fold(ITEM), fold(t)) <= budget}
     wanted |= {(i + 1, 8) for i, t in enumerate(texts) if t and SHORT in t} | {(len(texts), 7)}
-    assert {(r.doc_id, r.item_id) for r in rows} == wanted
+    tiny = [(r.item_id, r.start, r.length, r.edits) for r in rows if r.item_id > 9 and r.doc_id == texts.index("a #b# and a # #B#") + 1]
+    assert sorted(tiny) == [(10, 2, 3, 0), (10, 14, 3, 0), (11, 2, 3, 0), (11, 14, 3, 0)]
+    assert {r.doc_id for r in rows if r.item_id > 9} == {i + 1 for i, t in enumerate(texts) if t and "#b#" in t.lower()}
+    assert {(r.doc_id, r.item_id) for r in rows if r.item_id < 10} == wanted
     exact = next(r for r in rows if r.doc_id == texts.index("é" * 50 + ITEM) + 1)
     assert (exact.start, exact.length, exact.edits) == (50, len(ITEM), 0)
     kept = {r.doc_id for r in drop_contaminated(docs, items).collect()}
     assert kept == set(range(1, len(texts) + 1)) - {d for d, _ in wanted}
 
 
+def test_long_passage(spark):
+    """A passage of 12 KB is found with its edits, and a text that shares only its start is turned down."""
+    words = random.Random(4)
+    long = " ".join(f"w{words.randrange(10 ** 6)}" for _ in range(1600))
+    items = spark.createDataFrame([(1, long)], "item_id int, text string")
+    docs = docs_of(spark, ["x " + edited(long, 30, 1), long[:len(long) // 2] + "y" * len(long), "y"])
+    assert [r.doc_id for r in find_passages(docs, items).collect()] == [1]
+
+
 def test_nothing_to_search(spark):
     items = empty(spark, "item_id int, text string")
     assert find_passages(docs_of(spark, [ITEM]), items).count() == 0
