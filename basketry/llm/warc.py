@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_BYTES = 100
-PAGES_PER_FILE = 2000
+# Pages up to each size, and how many of them an archive holds: at most 128 MB, or one page.
+PAGES_PER_FILE = {1 << 16: 2000, 1 << 20: 128, 1 << 24: 8, 1 << 62: 1}
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_NAME = "urn:page:"
 RECORDS = ("record_id string, target_uri string, record_type string, refers_to string, "
@@ -78,7 +79,12 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         ("Content-Length", F.octet_length(block).cast("string")))
     # Two line ends close a record; the writer adds the last line feed itself.
     record = F.concat(F.lit("WARC/1.1\r\n"), header, F.lit("\r\n"), block, F.lit("\r\n\r"))
-    rows.select(record.alias("value")).write.option("maxRecordsPerFile", PAGES_PER_FILE).text(path, compression="gzip")
+    size = F.coalesce(*(F.when(F.col("bytes") <= most, F.lit(most)) for most in PAGES_PER_FILE))
+    # Few corpora have pages of several sizes, so this is mostly one write.
+    sizes = [r[0] for r in pages.select(F.octet_length(payload).alias("bytes")).select(size).distinct().collect()]
+    for most in sizes or [min(PAGES_PER_FILE)]:
+        own = rows.where(size == most).select(record.alias("value"))
+        own.write.mode("append").option("maxRecordsPerFile", PAGES_PER_FILE[most]).text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:

@@ -25,6 +25,15 @@ def test_round_trip(spark):
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", f"urn:page:{origin}", None)
 
 
+def test_archives_of_large_pages_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(warc, "PAGES_PER_FILE", {100: 50, 10_000: 3, 1 << 62: 1})
+    html = ["s"] * 20 + [f"{i}" * 5000 for i in range(7)] + ["x" * 30_000, "y" * 30_000]
+    path = run_dir(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame(list(enumerate(html)), "page_id bigint, html string").selectExpr("*", "'u' AS url").coalesce(1), path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).count()
+    assert files == 1 + 3 + 2 and warc.read_archives(spark, path).count() == len(html)
+
+
 def test_no_pages(spark):
     path = run_dir(spark, "archive-test")
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
