@@ -23,7 +23,7 @@ from basketry.plans import categories, orders, profiles, purchases, receipts, st
 from basketry.schemas import PURCHASES, SHOPPERS, VEHICLES
 from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_read, connector_write
-from basketry.sources.files import ingest_csv, parquet_overwrite, parquet_write_new
+from basketry.sources.files import ingest_csv, parquet_overwrite, parquet_write_new, read_csv_with_quarantine
 from basketry.sources.keyed_store import keyed_store_scan
 from basketry.sources.keyed_writer import put_items, update_items
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
@@ -38,15 +38,16 @@ def _out(spark: SparkSession, output: str | None, job: str) -> str:
 # -- file ETL -----------------------------------------------------------------
 
 def filter_vehicle_export(spark: SparkSession, input_path: str, output: str, min_year: int = 2018,
-                          fmt: str = "parquet") -> DataFrame:
+                          fmt: str = "parquet", quarantine: str | None = None) -> DataFrame:
     """Read a vehicle export (Parquet or CSV with a header) with the declared
-    schema, keep model years ``min_year`` and later, replace ``output``."""
-    reader = spark.read.schema(VEHICLES)
+    schema, keep model years ``min_year`` and later, replace ``output``.
+
+    Malformed CSV lines go to ``quarantine``."""
     if fmt == "csv":
-        raw = (reader.option("header", True).option("ignoreLeadingWhiteSpace", False)
-               .option("ignoreTrailingWhiteSpace", False).csv(input_path))
+        raw, bad = read_csv_with_quarantine(spark, input_path, VEHICLES)
+        parquet_overwrite(bad, _out(spark, quarantine, "vehicle_quarantine"))
     else:
-        raw = reader.parquet(input_path)
+        raw = spark.read.schema(VEHICLES).parquet(input_path)
     parquet_overwrite(orders.recent_vehicles(raw, min_year), output)
     return spark.read.schema(VEHICLES).parquet(output)
 
@@ -130,22 +131,15 @@ def favorite_category_refresh(spark: SparkSession, data_dir: str, output: str |
     return table.write(profiles.update_favorite_category(table.read(t.shoppers), categories.favorite_category(t.purchases)))
 
 
-def log_spending_anomalies(spark: SparkSession, log_path: str, sales: DataFrame, output: str,
-                           multiplier=1.5) -> DataFrame:
-    """Put the anomalies of ``sales`` into the keyed log at ``log_path``,
-    writing the new log to ``output``.  Rerunning on the new log changes
-    nothing."""
-    log = spark.read.parquet(log_path)
-    new_log = profiles.log_anomalies(log, receipts.spending_anomalies(sales, multiplier))
-    parquet_write_new(new_log, output)
-    return spark.read.parquet(output)
-
-
 def spending_anomaly_logging(spark: SparkSession, data_dir: str, output: str | None = None,
                              multiplier=1.5) -> DataFrame:
+    """Put each spending anomaly into the keyed log in the versioned table at ``output``.
+
+    The log starts as the one in ``data_dir``.  A later run on the same sales changes nothing.
+    """
+    table = VersionedTable(spark, _out(spark, output, "spending_anomaly_logging"))
     t = Tables(spark, data_dir)
-    return log_spending_anomalies(spark, f"{data_dir.rstrip('/')}/anomaly_log.parquet", t.receipts,
-                                  _out(spark, output, "spending_anomaly_logging"), multiplier)
+    return table.write(profiles.log_anomalies(table.read(t.anomaly_log), receipts.spending_anomalies(t.receipts, multiplier)))
 
 
 def put_sale_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

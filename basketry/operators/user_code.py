@@ -1,6 +1,6 @@
 """Running user code over tables: per-row function calls and map-reduce.
 
-User code runs in Arrow-batched pandas tasks; everything Spark can express
+User code runs on Arrow batches inside the tasks; everything Spark can express
 itself (payload encoding, response decoding, the reduce step) stays in
 built-in expressions.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 
@@ -30,9 +31,9 @@ def invoke_function(df: DataFrame, handler_factory: Callable, payload_cols: Sequ
 
     def call(batches):
         handler = handler_factory()
-        for pdf in batches:
+        for batch in batches:
             replies, errors = [], []
-            for payload in pdf["__payload"]:
+            for payload in batch.column("__payload").to_pylist():
                 try:
                     reply = handler(payload)
                     replies.append(reply if isinstance(reply, str) or reply is None else json.dumps(reply))
@@ -40,9 +41,11 @@ def invoke_function(df: DataFrame, handler_factory: Callable, payload_cols: Sequ
                 except Exception as exc:
                     replies.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(__reply=replies, error=errors)
+            # The row's own columns pass through untouched.
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(replies, pa.string()), pa.array(errors, pa.string())],
+                                             names=out_schema.names)
 
-    called = staged.mapInPandas(call, out_schema)
+    called = staged.mapInArrow(call, out_schema)
     return called.select(*df.columns, F.from_json("__reply", response_schema).alias("response"), "error")
 
 

@@ -90,7 +90,8 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, output: str
 
 
 def items_to_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   timestamp_format: str | None = None, extra_attributes: bool = False) -> DataFrame:
+                   timestamp_format: str | None = None, extra_attributes: bool = False,
+                   mode: str = "FAILFAST") -> DataFrame:
     """Schemaless items (one JSON object per line) as one table.
 
     Columns are the union of attribute names; an attribute an item lacks is
@@ -98,9 +99,10 @@ def items_to_table(spark: SparkSession, path: str, schema: T.StructType | None =
     gives an empty table with those columns; without it types are inferred.
     With both ``schema`` and ``extra_attributes``, attributes the schema does
     not name are inferred (one extra pass over the items) and appended after
-    the declared ones.
+    the declared ones.  A damaged line fails the job; ``mode='PERMISSIVE'`` reads
+    what it can of it and ``'DROPMALFORMED'`` leaves it out.
     """
-    reader = spark.read
+    reader = spark.read.option("mode", mode)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None and extra_attributes:

@@ -99,9 +99,7 @@ def test_keyed_writes_are_idempotent_and_unique(spark):
 
 
 def test_anomaly_logging_rerun_changes_nothing(spark, scratch):
-    t = Tables(spark, PATH)
-    first = etl.log_spending_anomalies(spark, f"{PATH}/anomaly_log.parquet", t.receipts, os.path.join(scratch, "a"))
-    second = etl.log_spending_anomalies(spark, os.path.join(scratch, "a"), t.receipts, os.path.join(scratch, "b"))
+    first, second = (etl.spending_anomaly_logging(spark, PATH, os.path.join(scratch, "log")) for _ in range(2))
     assert rows_of(second) == rows_of(first)
     assert first.count() == first.select("customer_id", "transaction_id").distinct().count()
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window, functions as F
 
 from basketry.operators.ranking import best_per_group, top_k
 from basketry.operators.sequence import with_previous_time
+from tests.conftest import rows_of
 from basketry.operators.user_code import invoke_function, map_reduce, split_words
 from basketry.operators.messaging import publish_messages
 
@@ -103,6 +104,14 @@ def test_invoke_function_records_errors(spark):
     assert rows[3].response.double == 10.0
 
 
+def test_invoke_function_keeps_every_value_of_a_row(spark):
+    """Ids beyond 2**53 beside NULLs, decimals and times come back as they were."""
+    df = spark.sql("""SELECT * FROM VALUES (9007199254740993, 1.10, timestamp '2024-03-31 01:30:00', array(1, NULL)),
+                      (NULL, NULL, NULL, NULL) AS t(id, price, at, tags)""")
+    out = invoke_function(df, lambda: lambda payload: '{"n": 1}', ["id"], "n int")
+    assert rows_of(out.select(*df.columns)) == rows_of(df) and out.where("response.n = 1").count() == 2
+
+
 class _FlakyClient:
     def send(self, destination, body, key):
         if key.endswith(":2"):

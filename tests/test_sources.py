@@ -91,6 +91,15 @@ def test_items_union_and_empty_input(spark, scratch):
     assert {r.customer_id: r.loyalty_points for r in wider.collect()} == {1: None, 2: None, 3: 12}
 
 
+def test_damaged_items_are_not_taken_for_empty_ones(spark, scratch):
+    path = os.path.join(scratch, "items.json")
+    with open(path, "w") as fh:
+        fh.write('{"customer_id": 1}\n{"customer_id": 2, "ema\n')
+    with pytest.raises(Exception):
+        items_to_table(spark, path, SHOPPERS).collect()
+    assert [r.customer_id for r in items_to_table(spark, path, SHOPPERS, mode="DROPMALFORMED").collect()] == [1]
+
+
 class MemoryStore:
     """Items split over segments by key; pages of ``limit`` items."""
 
@@ -210,6 +219,11 @@ def test_vehicle_filter_command_line(spark, scratch, capsys):
     for _ in range(2):
         etl._main(["vehicles", "--input", src, "--output", out, "--min-year", "2018", "--format", "csv"])
     assert "wrote 3 listings" in capsys.readouterr().out
+    # A listing with a mistyped year is reported, not dropped.
+    with open(os.path.join(src, "part-more.csv"), "w") as fh:
+        fh.write(",".join(VEHICLES.names) + "\n9,V,Make,M,2O19,1.00,,red,\n")
+    assert etl.filter_vehicle_export(spark, src, out, fmt="csv", quarantine=f"{scratch}/bad").count() == 3
+    assert spark.read.parquet(f"{scratch}/bad").first().raw_line.startswith("9,V")
     got = spark.read.parquet(out)
     assert sorted(r.Year for r in got.collect()) == [2018, 2018, 2019]
     assert got.first().color == "red "
