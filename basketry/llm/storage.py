@@ -12,7 +12,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     What follows no longer depends on the plan behind ``df``, is computed once
     however often it is read, and joins are planned from its measured size.
+    The files are deleted when the session's JVM ends.
     """
-    path = run_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
