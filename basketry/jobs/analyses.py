@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.operators.user_code import map_reduce, split_words
-from basketry.plans import baskets, categories, history, models, orders, profiles, purchases, receipts, staff
+from basketry.plans import baskets, categories, demand, history, models, orders, profiles, purchases, receipts, staff
 from basketry.sources.tables import Tables
 
 
@@ -235,6 +235,10 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.order_reconciliation(t.purchases, t.order_lines)
 
 
+def sku_demand_forecast(spark: SparkSession, data_dir: str, days: int = 28, as_of=None) -> DataFrame:
+    return demand.sku_demand_forecast(Tables(spark, data_dir).order_lines, days, as_of)
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revenue_restatement(Tables(spark, data_dir).purchases)
 

@@ -163,6 +163,31 @@ def update_last_sale(spark: SparkSession, data_dir: str, output: str | None = No
     return table.write(updated)
 
 
+# -- erasure ---------------------------------------------------------------------
+
+def erase_customers(spark: SparkSession, data_dir: str, requests: DataFrame, output: str | None = None) -> DataFrame:
+    """Write the retail tables without the customers in ``requests``, and report what changed in each.
+
+    Profiles and log entries of a requested ``customer_id`` go.  Sales stay, so that
+    totals don't change, but lose the id and notes that may name a person.
+    """
+    out, t = _out(spark, output, "erase_customers"), Tables(spark, data_dir)
+    asked = requests.select("customer_id").where("customer_id is not null").distinct().withColumn("asked", F.lit(True))
+    report = []
+    for name, personal in (("shoppers", None), ("purchases", []), ("order_lines", ["line_note"]), ("receipts", []), ("anomaly_log", None)):
+        table = getattr(t, name)
+        if personal is None:
+            kept = table.join(asked, "customer_id", "left_anti").select(*table.columns)
+        else:
+            blank = ["customer_id", *personal]
+            kept = table.join(asked, "customer_id", "left").select(
+                *[F.when(F.col("asked").isNull(), F.col(c)).alias(c) if c in blank else F.col(c) for c in table.columns])
+        parquet_write_new(kept, f"{out}/{name}.parquet")
+        rows, found = table.count(), table.join(asked, "customer_id", "left_semi").count()
+        report.append((name, rows, found if personal is None else 0, 0 if personal is None else found))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_blanked bigint")
+
+
 # -- external profile store ------------------------------------------------------
 
 def write_profiles_to_store(spark: SparkSession, data_dir: str, client_factory) -> None:
