@@ -22,7 +22,7 @@ from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
 from basketry.schemas import PURCHASES, SHOPPERS, VEHICLES
 from basketry.session import cut_lineage, run_dir
-from basketry.sources.connectors import connector_read, connector_write
+from basketry.sources.connectors import connector_bounds, connector_read, connector_write
 from basketry.sources.files import ingest_csv, parquet_overwrite, parquet_write_new, read_csv_with_quarantine
 from basketry.sources.keyed_store import keyed_store_scan
 from basketry.sources.keyed_writer import put_items, update_items
@@ -223,7 +223,9 @@ def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: s
     """
     t = Tables(spark, data_dir)
     connector_write(purchases.customer_tiers(t.purchases, t.shoppers), table, url, mode="upsert", key="customer_id", **options)
-    return connector_read(spark, table, url, **options)
+    first, last = connector_bounds(spark, table, url, "customer_id", **options)
+    slices = {} if first is None else {"partition_column": "customer_id", "lower_bound": first, "upper_bound": last, "num_partitions": 8}
+    return connector_read(spark, table, url, **slices, **options)
 
 
 def write_staff_to_database(spark: SparkSession, data_dir: str, url: str, table: str = "staff",

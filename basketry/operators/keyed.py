@@ -75,10 +75,13 @@ def keyed_put(target: DataFrame, items: DataFrame, key, order_by: Sequence[str]
     elif not assume_unique:
         items = unique_per_key(items, keys)
     items = _align(items, target)
-    kept = target.join(items.select(*keys), on=keys, how="left_anti")
-    merged = kept.unionByName(items, allowMissingColumns=True)
-    extra = [c for c in merged.columns if c not in target.columns]
-    return merged.select(*target.columns, *extra)
+    fields = [c for c in items.columns if c not in keys]
+    put = items.select(*keys, F.struct(F.lit(True).alias("__put"), *fields).alias("__item"))
+    replaced = F.col("__item").isNotNull()
+    kept = [F.col(c) if c in keys else
+            F.when(~replaced, F.col(c)).otherwise(F.col(f"__item.{c}") if c in fields else F.lit(None)).alias(c) for c in target.columns]
+    extra = [F.col(f"__item.{c}").alias(c) for c in fields if c not in target.columns]
+    return target.join(put, on=keys, how="full").select(*kept, *extra)
 
 
 def keyed_update(target: DataFrame, changes: DataFrame, key,

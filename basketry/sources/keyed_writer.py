@@ -2,7 +2,7 @@
 
 Every task writes its rows through a client of its own, so the items never
 pass through the driver.  A request that the store refuses or takes only in
-part is sent again, after ever longer waits.  Puts and updates state values, not changes to
+part is sent again, after ever longer waits while it takes nothing.  Puts and updates state values, not changes to
 values, so a task that runs again after a lost executor does no harm.
 
 The store is reached through a caller-supplied ``client_factory``: a
@@ -49,7 +49,7 @@ def send_all(requests: list, send: Callable[[list], list], attempts: int = 10, w
         idle = 0 if len(left) < len(requests) else idle + 1
         if idle >= attempts:
             raise RuntimeError(f"the store took none of {len(left)} requests in {attempts} tries")
-        if left:
+        if idle:
             time.sleep(wait * 2 ** min(idle, 8) * random.uniform(0.5, 1))
         requests = left
 
