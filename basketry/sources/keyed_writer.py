@@ -58,8 +58,13 @@ def _json(columns: list, keep_nulls: bool) -> Column:
     return F.to_json(F.struct(*columns), {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": str(not keep_nulls).lower()})
 
 
-def _write(requests: DataFrame, client_factory, send: Callable, batch_size: int, attempts: int, wait: float) -> int:
-    """Send the rows of JSON ``requests`` in batches; returns how many there were."""
+def _write(requests: DataFrame, client_factory, send: Callable, batch_size: int, attempts: int, wait: float, writers: int | None) -> int:
+    """Send the rows of JSON ``requests`` in batches; returns how many there were.
+
+    Requests take longer than their few bytes suggest, so they are spread over ``writers`` tasks, by default one for each core.
+    """
+    requests = requests.repartition(writers or requests.sparkSession.sparkContext.defaultParallelism)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, sent = client_factory(), 0
         for batch in batches:
@@ -72,7 +77,8 @@ def _write(requests: DataFrame, client_factory, send: Callable, batch_size: int,
     return requests.mapInArrow(write, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
-def put_items(items: DataFrame, client_factory, key, batch_size: int = 25, attempts: int = 10, wait: float = 0.05) -> int:
+def put_items(items: DataFrame, client_factory, key, batch_size: int = 25, attempts: int = 10, wait: float = 0.05,
+              writers: int | None = None) -> int:
     """Put every row as one whole item, without its NULL attributes; returns the number of items.
 
     ``key`` names the columns that identify an item; they are never NULL and no
@@ -83,11 +89,12 @@ def put_items(items: DataFrame, client_factory, key, batch_size: int = 25, attem
     def put(client, left: list) -> list:
         return [(item,) for item in client.put([item for item, in left])]
 
-    return _write(items.select(_json(items.columns, False).alias("item")), client_factory, put, batch_size, attempts, wait)
+    return _write(items.select(_json(items.columns, False).alias("item")), client_factory, put, batch_size, attempts, wait, writers)
 
 
 def update_items(changes: DataFrame, client_factory, key, names: str | None = None,
-                 batch_size: int = 25, attempts: int = 10, wait: float = 0.05) -> int:
+                 batch_size: int = 25, attempts: int = 10, wait: float = 0.05,
+              writers: int | None = None) -> int:
     """Set attributes of items, NULL included, and leave their others; returns the number of changed items.
 
     Every column beside ``key`` is an attribute to set.  With ``names``, that column
@@ -109,4 +116,4 @@ def update_items(changes: DataFrame, client_factory, key, names: str | None = No
 
     chosen = F.to_json(names) if names else F.lit(None).cast("string")
     return _write(changes.select(_json(keys, True).alias("item"), _json(attributes, True).alias("values"), chosen.alias("chosen")),
-                  client_factory, update, batch_size, attempts, wait)
+                  client_factory, update, batch_size, attempts, wait, writers)
