@@ -282,3 +282,8 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str, k=5, as_of=None) ->
 def churn_propensity_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
     return models.churn_propensity(t.purchases, t.shoppers, as_of).drop("label")
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.customer_value_forecast(t.purchases, t.shoppers, as_of).drop("later_spend")

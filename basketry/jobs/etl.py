@@ -18,14 +18,15 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from basketry.operators.keyed import keyed_put, keyed_update
+from basketry.operators.keyed import keyed_put, keyed_update, latest_per_key
 from basketry.plans import categories, orders, profiles, purchases, receipts, staff
-from basketry.schemas import PURCHASES, SHOPPERS, VEHICLES
+from basketry.schemas import PURCHASES, RECEIPTS, SHOPPERS, VEHICLES
 from basketry.session import cut_lineage, run_dir
 from basketry.sources.connectors import connector_bounds, connector_read, connector_write
 from basketry.sources.files import ingest_csv, parquet_overwrite, parquet_write_new, read_csv_with_quarantine
 from basketry.sources.keyed_store import keyed_store_scan
 from basketry.sources.keyed_writer import put_items, update_items
+from basketry.sources.partitions import PartitionedTable
 from basketry.sources.replication import ParquetStore, replicate_tables as _replicate
 from basketry.sources.versions import VersionedTable
 from basketry.sources.tables import Tables, read_table
@@ -163,6 +164,44 @@ def update_last_sale(spark: SparkSession, data_dir: str, output: str | None = No
     return table.write(updated)
 
 
+# -- purchase table by month -------------------------------------------------------
+
+def purchase_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The table that `merge_purchases` keeps at ``root``."""
+    schema = T.StructType([*PURCHASES.fields, T.StructField("sale_year", T.IntegerType()), T.StructField("sale_month", T.IntegerType())])
+    return PartitionedTable(spark, root, schema, ["sale_year", "sale_month"])
+
+
+def merge_purchases(spark: SparkSession, load: DataFrame, output: str) -> DataFrame:
+    """Merge newly loaded transactions into the table at ``output``, and report the months that change.
+
+    The table has one row for each transaction_id, the last one loaded (then the
+    one with the later date), in a partition for each calendar month of the sale.  Only
+    months with new, replaced or moved rows are written again; merging a load
+    twice changes nothing.
+    """
+    table = purchase_table(spark, output)
+    month = lambda d: F.struct(F.year(d).alias("sale_year"), F.month(d).alias("sale_month"))
+    new = latest_per_key(load.select(*PURCHASES.names), "transaction_id", ["ingested_at", "transaction_date"])
+    old = table.read().select("transaction_id", F.struct("ingested_at", "transaction_date").alias("old"))
+    later = F.col("old").isNull() | (F.struct("ingested_at", "transaction_date") > F.col("old"))
+    # The report, the rows to replace and the new rows all come from these.
+    changes = cut_lineage(new.join(old, "transaction_id", "left").where(later).select(
+        *new.columns, month("transaction_date").alias("to"), F.when(F.col("old").isNotNull(), month("old.transaction_date")).alias("from")))
+    stays = F.col("from").eqNullSafe(F.col("to"))
+    into = changes.select("to.*", F.when(stays, "updated").otherwise("inserted").alias("what"))
+    out_of = changes.where(F.col("from").isNotNull() & ~stays).select("from.*", F.lit("removed").alias("what"))
+    counted = into.union(out_of).groupBy("sale_year", "sale_month").agg(
+        *[F.count_if(F.col("what") == w).alias(w) for w in ("inserted", "updated", "removed")]).collect()
+    changed = {(r.sale_year, r.sale_month) for r in counted}
+    if changed:
+        kept = table.read(changed).join(changes.select("transaction_id"), "transaction_id", "left_anti")
+        table.replace(kept.unionByName(changes.select(*PURCHASES.names, "to.*")), changed)
+    after = {(r.sale_year, r.sale_month): r["count"] for r in table.read(changed).groupBy("sale_year", "sale_month").count().collect()}
+    return spark.createDataFrame([(*r, after.get((r.sale_year, r.sale_month), 0)) for r in counted],
+                                 "sale_year int, sale_month int, inserted bigint, updated bigint, removed bigint, rows_after bigint")
+
+
 # -- erasure ---------------------------------------------------------------------
 
 def erase_customers(spark: SparkSession, data_dir: str, requests: DataFrame, output: str | None = None) -> DataFrame:
@@ -214,6 +253,33 @@ def refresh_profile_store(spark: SparkSession, feed: str, client_factory, days:
     return update_items(changes, client_factory, "customer_id", names="changed")
 
 
+def run_customer_analyses(spark: SparkSession, transactions: str, sales: str, client_factory, output: str | None = None,
+                          as_of=None, segments: int = 8) -> DataFrame:
+    """Run the customer analyses on CSV files of transactions and sales and the keyed store of profiles.
+
+    Each result replaces the Parquet table of its name under ``output``;
+    malformed lines go to ``quarantine`` there.  Returns the number of rows of each result.
+    """
+    out = _out(spark, output, "run_customer_analyses")
+    txns = ingest_csv(spark, transactions, PURCHASES, f"{out}/source/transactions", f"{out}/quarantine/transactions")
+    sold = ingest_csv(spark, sales, RECEIPTS, f"{out}/source/sales", f"{out}/quarantine/sales")
+    parquet_overwrite(keyed_store_scan(spark, client_factory, SHOPPERS, segments=segments, name="analysed_profiles"), f"{out}/source/profiles")
+    customers = spark.read.schema(SHOPPERS).parquet(f"{out}/source/profiles")
+    results = {
+        "repeat_customer_report": purchases.repeat_customers(txns, customers),
+        "customer_tier_export": purchases.customer_tiers(txns, customers),
+        "engagement_report": receipts.engaged_customers(sold, customers),
+        "customer_inactivity": purchases.customer_inactivity(txns, customers, as_of=as_of),
+        "spending_anomalies": receipts.spending_anomalies(sold),
+        "favorite_category": categories.favorite_category(txns),
+        "monthly_churn_report": purchases.monthly_churn(txns, customers, as_of=as_of),
+    }
+    for name, result in results.items():
+        parquet_overwrite(result, f"{out}/{name}")
+    return spark.createDataFrame([(name, spark.read.parquet(f"{out}/{name}").count()) for name in results],
+                                 "analysis string, result_rows bigint")
+
+
 # -- connector exports ----------------------------------------------------------
 
 def export_customer_tiers(spark: SparkSession, data_dir: str, url: str, table: str = "customer_tiers", **options) -> DataFrame:

@@ -38,3 +38,13 @@ def test_churn_scores_repeat_on_rerun(spark):
     again = {r.customer_id: (round(r.churn_probability, 9), r.in_holdout)
              for r in models.churn_propensity(t.purchases, t.shoppers).collect()}
     assert first == again
+
+
+def test_value_forecast_on_customers_held_out(spark):
+    for folder in ("sf0.01", "odd"):
+        t = Tables(spark, data_dir(folder))
+        scored = models.customer_value_forecast(t.purchases, t.shoppers).toPandas()
+        held, trained = scored[scored.in_holdout], scored[~scored.in_holdout]
+        assert scored.customer_id.is_unique and scored.predicted_spend.notna().all() and len(held) >= 100
+        assert held.predicted_spend.rank().corr(held.later_spend.rank()) >= 0.4
+        assert (held.predicted_spend - held.later_spend).abs().mean() < (trained.later_spend.mean() - held.later_spend).abs().mean()
