@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from basketry.operators.components import connected_components
+from basketry.session import cut_lineage
 
 
 def _plain(text: str) -> Column:
@@ -44,7 +45,7 @@ def duplicate_profiles(profiles: DataFrame) -> DataFrame:
     people = people.where("name is not null and contact is not null")
     # Most contacts belong to one profile only, which needs no keys then.
     shared = people.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    keys = people.join(shared, "contact", "left_semi").select("customer_id", "contact", F.inline(_one_edit_keys("name")))
+    keys = cut_lineage(people.join(shared, "contact", "left_semi").select("customer_id", "contact", F.inline(_one_edit_keys("name"))))
     by = ["contact", "spot", "rest"]
     first = keys.groupBy(*by).agg(F.min(F.when(F.col("whole"), F.col("customer_id"))).alias("first"), F.count(F.lit(1)).alias("n"))
     links = keys.join(first.where("n > 1 and first is not null"), by).select(F.col("first").alias("a"), F.col("customer_id").alias("b"))
