@@ -37,6 +37,28 @@ def test_classifier_on_unseen_faults(spark):
     assert weak_quality.classify(empty(spark)).count() == 0
 
 
+def test_likelihoods_equal_those_of_single_documents():
+    rng = random.Random(3)
+    docs = [[int(rng.random() < (0.5 if i % 5 == 0 else 0.01)) for _ in range(3)] for i in range(300)]
+    patterns, counts = np.unique(docs, axis=0, return_counts=True)
+    rates, bad = [[0.01] * 3, [0.3] * 3], 0.1
+    for _ in range(20):
+        chances = []
+        for votes in docs:
+            like = [1 - bad, bad]
+            for kind in (0, 1):
+                for vote, rate in zip(votes, rates[kind]):
+                    like[kind] *= rate if vote else 1 - rate
+            chances.append(like[1] / sum(like))
+        weights = [[1 - c for c in chances], chances]
+        for kind, start, most in ((0, 0.01, weak_quality.MOST_FALSE_ALARMS), (1, 0.3, 0.99)):
+            rates[kind] = [min(most, (start + sum(w for w, d in zip(weights[kind], docs) if d[i])) / (1 + sum(weights[kind]))) for i in range(3)]
+        bad = sum(chances) / len(docs)
+    found, found_rates = weak_quality.vote_likelihoods(patterns.astype(float), counts.astype(float), rounds=20)
+    by_pattern = {tuple(p): c for p, c in zip(patterns.tolist(), found)}
+    assert np.allclose([by_pattern[tuple(d)] for d in docs], chances) and np.allclose(found_rates, rates)
+
+
 def test_trees_on_held_out_rows_and_monotonic(spark):
     texts, good = corpus(1600)
     stats = docs_of(spark, texts).select("doc_id", text_stats(F.col("text")).alias("s")).select("doc_id", "s.*")
