@@ -60,6 +60,13 @@ def test_csv_quarantine_splits_lines(spark, scratch):
     assert third.product_category == "Books, used" and third.transaction_date is None
 
 
+def test_csv_lines_are_parsed_once(spark, scratch):
+    path = os.path.join(scratch, "feed")
+    spark.createDataFrame([(",".join(PURCHASES.names),)], "value string").write.text(path)
+    for part in read_csv_with_quarantine(spark, path, PURCHASES):
+        assert part._jdf.queryExecution().executedPlan().toString().count("from_csv") == 1
+
+
 def test_csv_files_need_their_header(spark, scratch):
     for name, header in (("a", HEADER), ("b", HEADER.replace("customer_id,transaction_date", "transaction_date,customer_id"))):
         with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as fh:
