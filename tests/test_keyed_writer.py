@@ -33,6 +33,13 @@ def test_fails_if_a_request_is_never_taken():
         send_all([1, 2, 3], lambda left: [2, 3], attempts=4, wait=0)
 
 
+def test_waits_only_for_a_store_that_keeps_refusing(monkeypatch):
+    waits, answers = [], iter([[1, 2], [2], [2], [2], [2], []])
+    monkeypatch.setattr("time.sleep", waits.append)
+    send_all([1, 2], lambda left: next(answers))
+    assert len(waits) == 2 and waits[0] < waits[1] * 2
+
+
 class Journal:
     """A store that keeps every request as a file and refuses some."""
 
