@@ -248,7 +248,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Equal sets are one node.
     nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("codes").alias("codes")), "distinct-sets")
     size = nodes.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
-    members = stored(_regions(stored(shared_codes(nodes, size), "shared-regions")), "regions")
+    members = stored(_regions(stored(shared_codes(nodes.select("node", "codes"), size), "shared-regions")), "regions")
     wanted = nodes.select("id", "node").join(members, "node", "left_semi")
     component = _components(members, stored(_sets(docs, wanted, words), "shingle-sets"), percent)
     named = nodes.select("node", "id").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm import textbytes as tb
-from basketry.llm.shared_codes import BUCKET_BYTES, codes_by_node, packed_by_node, shared_codes
+from basketry.llm.shared_codes import BUCKET_BYTES, codes_by_node, shared_codes
 from basketry.llm.storage import stored
 
 LENGTH = 200
@@ -113,7 +113,7 @@ def _judged(anchors: np.ndarray, contents: np.ndarray, many: np.ndarray, mixed:
 
 
 def _shared_runs(rows: DataFrame, total: int) -> DataFrame:
-    """``node`` and packed ``codes`` of the runs of a text that are repeated or have to be looked at."""
+    """``code`` and ``node`` of every run that is repeated or has to be looked at."""
     buckets = total // 3 // BUCKET_BYTES + 1
     schema = pa.schema([("bucket", pa.int64()), ("settled", pa.bool_()), ("runs", pa.binary()), ("nodes", pa.binary())])
     fields = np.dtype([("anchor", "u8"), ("content", "u8"), ("flags", "u1")])
@@ -154,10 +154,10 @@ def _shared_runs(rows: DataFrame, total: int) -> DataFrame:
         sent, nodes = column(False, "runs", fields), column(False, "nodes", np.int64)
         whole, opened, _ = _judged(sent["anchor"], sent["content"], sent["flags"] & 1 > 0, sent["flags"] & 2 > 0)
         codes = np.r_[column(True, "runs", np.uint64), (sent["content"] ^ _WHOLE)[whole], (sent["content"] ^ _OPEN)[opened]]
-        return packed_by_node(codes, np.r_[column(True, "nodes", np.int64), nodes[whole], nodes[opened]])
+        return pa.table({"code": codes.view(np.int64), "node": np.r_[column(True, "nodes", np.int64), nodes[whole], nodes[opened]]})
 
     dealt = rows.select("node", "text").mapInArrow(deal, "bucket bigint, settled boolean, runs binary, nodes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "node bigint, codes binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "code bigint, node bigint")
 
 
 def _known(codes: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -173,15 +173,9 @@ def _open_windows(part: tb.Slice, own: Runs, found: np.ndarray) -> tuple[np.ndar
     return whole, starts, _window_code(tb.span_codes(tb.prefix_codes(part.data), starts, starts + LENGTH))
 
 
-def _by_text(codes: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Packed codes of each text, from codes at ascending places."""
-    return [c.tobytes() for c in np.split(codes, np.searchsorted(places, offsets[1:-1]))]
-
-
 def _found_in(part: tb.Slice, found: pa.Array, first: int) -> np.ndarray:
     """Sorted codes known to be shared, of all texts in the slice that starts at row ``first``."""
-    own = found.slice(first, len(part.offsets) - 1).flatten()
-    return np.unique(np.frombuffer(b"".join(own.to_pylist()), np.uint64))
+    return np.unique(found.slice(first, len(part.offsets) - 1).flatten().to_numpy().view(np.uint64))
 
 
 def _packed(text: Column) -> Column:
@@ -202,16 +196,13 @@ def _slices(packed: pa.Array) -> Iterator[tb.Slice]:
         yield from tb.slices(pa.array([pa.decompress(p["bytes"], p["size"], "zstd", asbytes=True) for p in rows], pa.large_binary()))
 
 
-def _window_codes(packed: Column, found: Column) -> Column:
-    @F.arrow_udf("binary")
-    def codes(packed: pa.Array, found: pa.Array) -> pa.Array:
-        out: list[bytes] = []
-        for part in _slices(packed):
-            _, starts, own = _open_windows(part, runs(*part), _found_in(part, found, len(out)))
-            out += _by_text(own, starts, part.offsets)
-        return pa.array(out, pa.binary())
-
-    return codes(packed, found)
+def _window_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Codes of each text's windows that have to be looked at on their own."""
+    row = 0
+    for part in _slices(batch.column("packed")):
+        _, starts, own = _open_windows(part, runs(*part), _found_in(part, batch.column("codes"), row))
+        row += len(part.offsets) - 1
+        yield from np.split(own, np.searchsorted(starts, part.offsets[1:-1]))
 
 
 REMAINS = "n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string"
@@ -262,8 +253,8 @@ def cut_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     from_runs = stored(_shared_runs(rows, total), "shared-runs")
     packed = rows.select("doc_id", "node", _packed(F.col("text")).alias("packed"))
-    unclear = packed.join(codes_by_node(from_runs), "node").select("node", _window_codes(F.col("packed"), F.col("codes")).alias("codes"))
-    from_windows = stored(shared_codes(unclear, total // 2, packed=True), "shared-windows")
+    unclear = packed.join(codes_by_node(from_runs), "node").select("node", "packed", "codes")
+    from_windows = shared_codes(unclear, total // 2, _window_codes)
     found = codes_by_node(from_runs.union(from_windows)).withColumnRenamed("node", "its_node")
     left = packed.join(found, F.col("node") == F.col("its_node"), "left")
-    return left.select("doc_id", _remains(F.col("packed"), F.coalesce("codes", F.array().cast("array<binary>")), with_kept).alias("r")).select("doc_id", "r.*")
+    return left.select("doc_id", _remains(F.col("packed"), F.coalesce("codes", F.array().cast("array<bigint>")), with_kept).alias("r")).select("doc_id", "r.*")

@@ -6,7 +6,7 @@ rows of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,16 @@ def _repeated(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, first
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[int]]]:
+def _unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(codes.as_py() or b"", np.uint64) for codes in batch.column("codes"))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], codes_of: Callable) -> Iterator[tuple[list[np.ndarray], list[int]]]:
     """Codes of consecutive nodes, about `PORTION` at a time."""
     own, owners, size = [], [], 0
     for batch in batches:
-        for node, codes in zip(batch.column("node"), batch.column("codes"), strict=True):
-            own.append(np.frombuffer(codes.as_py() or b"", np.uint64))
+        for node, codes in zip(batch.column("node"), codes_of(batch), strict=True):
+            own.append(codes)
             owners.append(node.as_py())
             size += len(own[-1])
             if size >= PORTION:
@@ -44,29 +48,20 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarr
         yield own, owners
 
 
-def packed_by_node(codes: np.ndarray, nodes: np.ndarray) -> pa.Table:
-    """A row for each node with all its codes in one binary."""
-    order = np.argsort(nodes, kind="stable")
-    codes, nodes = codes[order], nodes[order]
-    first = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]][:len(nodes)])
-    own = [c.tobytes() for c in np.split(codes, first[1:])] if len(first) else []
-    return pa.table({"node": pa.array(nodes[first], pa.int64()), "codes": pa.array(own, pa.binary())})
-
-
-def shared_codes(members: DataFrame, codes_bytes: int, packed: bool = False) -> DataFrame:
+def shared_codes(members: DataFrame, codes_bytes: int, codes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]] = _unpacked) -> DataFrame:
     """``code`` and ``node`` for every code that occurs at least twice.
 
     ``members`` has ``node`` and ``codes``, the node's packed codes, in all
-    about ``codes_bytes``.  Codes that meet within a portion of a task are known to be
-    shared; one of them stands for the others in the exchange, so a code that
+    about ``codes_bytes``; or ``codes_of`` makes each row's codes from other
+    columns, in the task that sends them.  Codes that meet within a portion of
+    a task are known to be shared; one of them stands for the others in the exchange, so a code that
     very many nodes have doesn't fill its bucket.  The lowest bit of a code
-    doesn't count and is returned as 0.  ``packed`` returns rows of ``node`` and
-    ``codes`` instead, with many codes in one binary.
+    doesn't count and is returned as 0.
     """
     buckets = 2 * codes_bytes // BUCKET_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, owners in _portions(batches):
+        for own, owners in _portions(batches, codes_of):
             codes = np.concatenate(own) & ~np.uint64(1)
             nodes = np.repeat(owners, [len(c) for c in own])
             shared, first = _repeated(codes)
@@ -90,13 +85,12 @@ def shared_codes(members: DataFrame, codes_bytes: int, packed: bool = False) ->
         codes, nodes = column(False, "codes"), column(False, "nodes")
         many, codes = codes & 1 > 0, codes & ~1
         shared = _repeated(codes)[0] | many
-        codes, nodes = np.r_[column(True, "codes"), codes[shared]], np.r_[column(True, "nodes"), nodes[shared]]
-        return packed_by_node(codes, nodes) if packed else pa.table({"code": codes, "node": nodes})
+        return pa.table({"code": np.r_[column(True, "codes"), codes[shared]], "node": np.r_[column(True, "nodes"), nodes[shared]]})
 
-    dealt = members.select("node", "codes").mapInArrow(deal, "bucket bigint, settled boolean, codes binary, nodes binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "node bigint, codes binary" if packed else "code bigint, node bigint")
+    dealt = members.mapInArrow(deal, "bucket bigint, settled boolean, codes binary, nodes binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "code bigint, node bigint")
 
 
 def codes_by_node(shared: DataFrame) -> DataFrame:
-    """The packed codes of each node together."""
-    return shared.groupBy("node").agg(F.collect_list("codes").alias("codes"))
+    """The codes of each node together."""
+    return shared.groupBy("node").agg(F.collect_list("code").alias("codes"))

@@ -2,7 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
-from basketry.llm.repeated_text import LENGTH, cut_repeated_text
+from pyspark.sql import functions as F
+
+from basketry.llm.repeated_text import LENGTH, _shared_runs, cut_repeated_text
 from tests.llm.common import docs_of, empty
 
 
@@ -43,3 +45,9 @@ def test_repeated_row_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "q" * 50 + "r" * 150)] * 2 + [(None, "short")], "doc_id bigint, text string")
     assert sorted(r.n_removed for r in cut_repeated_text(docs).collect()) == [0, 200, 200]
     assert cut_repeated_text(empty(spark)).count() == 0
+
+
+def test_runs_found_do_not_multiply_with_buckets(spark):
+    rows = docs_of(spark, corpus()).select(F.col("doc_id").alias("node"), "text")
+    one, many = (sorted(map(tuple, _shared_runs(rows, total).collect())) for total in (0, 10 ** 9))
+    assert one == many
