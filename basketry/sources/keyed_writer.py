@@ -2,8 +2,10 @@
 
 Every task writes its rows through a client of its own, so the items never
 pass through the driver.  A request that the store refuses or takes only in
-part is sent again, at once the first time, then after ever longer waits while it takes nothing.  Puts and updates state values, not changes to
-values, so a task that runs again after a lost executor does no harm.
+part is sent again, at once the first time, then after ever longer waits while
+it takes nothing: short at first, as most refusals pass quickly.  Puts and
+updates state values, not changes to values, so a task that runs again after a
+lost executor does no harm.
 
 The store is reached through a caller-supplied ``client_factory``: a
 picklable callable returning an object with
@@ -50,7 +52,7 @@ def send_all(requests: list, send: Callable[[list], list], attempts: int = 10, w
         if idle >= attempts:
             raise RuntimeError(f"the store took none of {len(left)} requests in {attempts} tries")
         if idle > 1:
-            time.sleep(wait * 2 ** min(idle, 8) * random.uniform(0.5, 1))
+            time.sleep(wait * min(4 ** (idle - 2) / 4, 256) * random.uniform(0.5, 1))
         requests = left
 
 

@@ -33,6 +33,13 @@ def test_fails_if_a_request_is_never_taken():
         send_all([1, 2, 3], lambda left: [2, 3], attempts=4, wait=0)
 
 
+def test_first_wait_is_short_and_later_ones_grow(monkeypatch):
+    waits, answers = [], iter([[1]] * 7 + [[]])
+    monkeypatch.setattr("time.sleep", waits.append)
+    send_all([1], lambda left: next(answers), wait=1)
+    assert waits[0] <= 0.25 and waits[-1] >= 100 and waits == sorted(waits)
+
+
 def test_waits_only_for_a_store_that_keeps_refusing(monkeypatch):
     waits, answers = [], iter([[1, 2], [2], [2], [2], [2], []])
     monkeypatch.setattr("time.sleep", waits.append)
