@@ -260,3 +260,26 @@ def test_store_item_values_take_the_declared_types():
     assert _convert({"k": "1.5"}, T.MapType(T.StringType(), T.DoubleType())) == {"k": 1.5}
     assert _convert(12.5, T.DecimalType(18, 2)) == Decimal("12.5")
     assert _convert(None, T.LongType()) is None
+
+
+def test_store_items_arrive_as_columns(spark):
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    from pyspark.sql.datasource import InputPartition
+    from basketry.sources.keyed_store import keyed_store_source
+    schema = T.StructType.fromDDL("customer_id bigint, price decimal(18,2), seen timestamp, code string, "
+                                   "lines array<struct<sku:string,n:int>>, notes map<string,array<double>>, place struct<city:string,at:struct<x:double>>")
+    items = [{"customer_id": 0, "price": "1.005", "seen": "2024-03-01T10:00:00+02:00", "code": 7, "lines": [{"sku": "a", "n": "2"}, None, {}],
+              "notes": {"k": [1, None], "l": None}, "place": {"at": {"x": 1}}},
+             {"customer_id": 1},
+             {"customer_id": 2, "price": "NaN", "lines": [], "notes": {}, "place": {}}]
+    reader = keyed_store_source(lambda: MemoryStore(items, 1), schema)({"page_size": "2"}).reader(schema)
+    assert [(type(b), b.num_rows) for b in reader.read(InputPartition(0))] == [(pa.RecordBatch, 3)]
+
+    rows = keyed_store_scan(spark, lambda: MemoryStore(items, 1), schema, segments=1, page_size=2, name="nested_items").orderBy("customer_id")
+    seen = rows.selectExpr("unix_seconds(seen)").first()[0]
+    assert seen == dt.datetime(2024, 3, 1, 8, tzinfo=dt.timezone.utc).timestamp()
+    assert [tuple(r) for r in rows.drop("seen").collect()] == [
+        (0, Decimal("1.00"), "7", [Row(sku="a", n=2), None, Row(sku=None, n=None)], {"k": [1.0, None], "l": None}, Row(city=None, at=Row(x=1.0))),
+        (1, None, None, None, None, None),
+        (2, None, None, [], {}, Row(city=None, at=None))]
