@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from basketry.schemas import PURCHASES, SHOPPERS, STAFF
+from basketry.sources import files
 from basketry.sources.connectors import apply_staged, connector_bounds, connector_read, connector_write, stage_rows
 from basketry.sources.files import (items_to_table, parquet_overwrite, parquet_write_new,
                                     read_csv_with_quarantine)
@@ -67,6 +68,29 @@ def test_csv_lines_are_parsed_once(spark, scratch):
         assert part._jdf.queryExecution().executedPlan().toString().count("from_csv") == 1
 
 
+def test_ingest_parses_files_once(spark, scratch, monkeypatch):
+    src = os.path.join(scratch, "feed")
+    os.makedirs(src)
+    for name, lines in (("a", [HEADER, *GOOD, *BAD]), ("b", [HEADER, *GOOD[:2]]), ("empty", [])):
+        with open(os.path.join(src, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.writelines(f"{line}\n" for line in lines)
+    read, plans = files.read_csv_with_quarantine, []
+
+    def planned(*args, **kwargs):
+        split = read(*args, **kwargs)
+        plans.extend(part._jdf.queryExecution().executedPlan().toString() for part in split)
+        return split
+
+    monkeypatch.setattr(files, "read_csv_with_quarantine", planned)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    accepted = files.ingest_csv(spark, src, PURCHASES, f"{scratch}/accepted", f"{scratch}/bad")
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+    again = read(spark, src, PURCHASES)
+    assert rows_of(accepted) == rows_of(again.accepted) and accepted.count() == len(GOOD) + 2
+    assert rows_of(spark.read.parquet(f"{scratch}/bad")) == rows_of(again.quarantined) and again.quarantined.count() == len(BAD)
+
+
 def test_csv_files_need_their_header(spark, scratch):
     for name, header in (("a", HEADER), ("b", HEADER.replace("customer_id,transaction_date", "transaction_date,customer_id"))):
         with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as fh:
