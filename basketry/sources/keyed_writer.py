keyed_store_write: whole items are shuffled once, not twice

Symptom: Putting profiles into a keyed store shuffled every item twice, once to see that no two share a key and once more to spread the requests over the cores.
Evidence: Of 58.0 MB shuffled by keyed_store_write, 46.9 MB were these two shuffles of 100,012 profiles, in both of its runs.
Fix: put_items first looks for shared keys among the key columns alone, still before anything is sent. The items are then spread by a hash, which needs no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 757 s, shuffle 0.56 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3872 -> 3847 s, shuffle 3.44 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.18 GB, longest task 182 -> 158 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 795 -> 733 s, shuffle 0.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -64,8 +64,9 @@ def _write(requests: DataFrame, client_factory, send: Callable, batch_size: int,
     """Send the rows of JSON ``requests`` in batches; returns how many there were.
 
     Requests take longer than their few bytes suggest, so they are spread over ``writers`` tasks, by default one for each core.
+    ``item`` differs in all of them, so a hash of it spreads them evenly; without it Spark would sort them first.
     """
-    requests = requests.repartition(writers or requests.sparkSession.sparkContext.defaultParallelism)
+    requests = requests.repartition(writers or requests.sparkSession.sparkContext.defaultParallelism, "item")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client, sent = client_factory(), 0
@@ -84,9 +85,11 @@ def put_items(items: DataFrame, client_factory, key, batch_size: int = 25, attem
     """Put every row as one whole item, without its NULL attributes; returns the number of items.
 
     ``key`` names the columns that identify an item; they are never NULL and no
-    two rows share them.
+    two rows share them.  This is looked up before anything is sent, in a first pass over
+    ``items`` that reads and shuffles only the key columns.
     """
-    items = unique_per_key(reject_null_keys(items, key), key)
+    items = reject_null_keys(items, key)
+    unique_per_key(items.select(key) if isinstance(key, str) else items.select(*key), key).count()
 
     def put(client, left: list) -> list:
         return [(item,) for item in client.put([item for item, in left])]

@@ -96,6 +96,27 @@ def test_keys_are_unique_and_never_null(spark):
             put_items(spark.createDataFrame(rows, "id bigint, v string"), lambda: Journal("nowhere"), "id")
 
 
+def test_whole_items_are_shuffled_once(spark, scratch, monkeypatch):
+    plans, mapped = [], type(spark.range(1)).mapInArrow
+
+    def planned(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return mapped(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", planned)
+    assert put_items(spark.range(50).selectExpr("id", "'x' AS v"), lambda: Journal(scratch), "id", attempts=50, wait=0) == 50
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1 and "Aggregate" not in plans[0]
+
+
+def test_nothing_is_sent_if_keys_are_shared_or_null(spark, scratch):
+    for odd in (7, None):
+        rows = spark.range(200).selectExpr("id", "'x' AS v").union(spark.createDataFrame([(odd, "x")], "id bigint, v string"))
+        for send in (put_items, update_items):
+            with pytest.raises(Exception, match="share a key|NULL key"):
+                send(rows, lambda: Journal(scratch), "id", attempts=50, wait=0)
+    assert requests(scratch) == []
+
+
 def test_only_differing_attributes_change(spark):
     profile = lambda i, **k: tuple({"customer_id": i, **k}.get(f.name) for f in SHOPPERS.fields)
     bought = lambda i, day, category: (1, i, day, None, category, None, None, None, None)
