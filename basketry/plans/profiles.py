@@ -9,7 +9,7 @@ from basketry.operators.keyed import keyed_put, keyed_update
 from basketry.operators.membership import known_only
 from basketry.plans.categories import favorite_category
 from basketry.plans.common import purchase_summary, resolve_as_of
-from basketry.plans.purchases import inactive_flag
+from basketry.plans.purchases import inactive_flag, last_purchase
 from basketry.plans.receipts import mean_gaps
 
 KEY = "customer_id"
@@ -59,7 +59,7 @@ def profile_changes(current: DataFrame, purchases: DataFrame, days: int = 180, a
     """
     ref = resolve_as_of(as_of, purchases)
     gone = inactive_flag("last_purchase_date", ref, days)
-    buyers = favorite_category(purchases).join(purchase_summary(purchases).select(KEY, gone.alias("gone")), KEY)
+    buyers = favorite_category(purchases).join(last_purchase(purchases).select(KEY, gone.alias("gone")), KEY)
     old = current.select(KEY, F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in ("favorite_category", "inactive", "status")])
     differs = {
         "favorite_category": F.col("known").isNull() | ~F.col("old_favorite_category").eqNullSafe(F.col("product_category")),
